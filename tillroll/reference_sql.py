@@ -19,8 +19,15 @@ def _body(path: Path) -> str:
 
 
 def star_sql(path: Path) -> str:
-    """The star definitions followed by the statement in ``path``."""
-    return _body(_STAR) + "\n" + _body(path)
+    """The star definitions followed by the statement in ``path``.
+
+    A statement with its own ``WITH`` list continues the shared one.
+    """
+    lines = [ln for ln in _body(path).splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip()
+    if body[:4].upper() == "WITH":
+        body = "," + body[4:]
+    return _body(_STAR) + "\n" + body
 
 
 def statements() -> dict[str, str]:
