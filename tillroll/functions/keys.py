@@ -4,10 +4,12 @@ A key is a pure function of the natural id (and, for a dimension version, its
 effective date), so it needs no global numbering, no shuffle and no driver
 state, is stable across reruns and partitionings, and survives task retries.
 
-Ids of the canonical shape ``PREFIX`` + ``width`` digits map to their number,
-which is collision-free at any volume. A version date is packed into the low 16
-bits. Any other id falls back to a 62-bit hash in the negative range, disjoint
-from the numeric range; callers that cannot rule those out check uniqueness.
+An id of the shape ``PREFIX`` + digits maps to ``width * 10**W + number``
+(``W`` the widest digit count supported), so ids differing only in zero
+padding stay apart and the mapping is collision-free at any volume. A version
+date is packed into the low 16 bits. Any other id falls back to a 62-bit hash
+in the negative range, disjoint from the numeric range; the uniqueness check
+of the dimension covers that fallback.
 """
 
 from __future__ import annotations
@@ -16,20 +18,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_BITS = 16
+# Widest digit run that still fits a signed 64-bit key, without and with a version date.
+_MAX_DIGITS = 17
+_MAX_DIGITS_VERSIONED = 13
 
 
-def id_key(
-    natural_id: Column,
-    prefix: str,
-    *,
-    width: int = 10,
-    version_date: Column | None = None,
-) -> Column:
+def id_key(natural_id: Column, prefix: str, *, version_date: Column | None = None) -> Column:
     """64-bit surrogate key of ``natural_id`` (and ``version_date`` when given)."""
-    if width > 14:
-        raise ValueError("numeric ids wider than 14 digits do not fit beside a version date")
-    pattern = f"^{prefix}[0-9]{{{width}}}$"
-    number = F.substring(natural_id, len(prefix) + 1, width).cast("bigint")
+    max_digits = _MAX_DIGITS if version_date is None else _MAX_DIGITS_VERSIONED
+    pattern = f"^{prefix}[0-9]{{1,{max_digits}}}$"
+    digits = F.substring(natural_id, len(prefix) + 1, max_digits)
+    number = F.length(digits).cast("bigint") * F.lit(10**max_digits) + digits.cast("bigint")
     hashed_parts = [natural_id]
     if version_date is not None:
         days = F.datediff(version_date, F.lit("1970-01-01").cast("date"))

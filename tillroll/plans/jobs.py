@@ -2,43 +2,65 @@
 
 A job reads the feeds it needs with their declared schemas, builds the plan
 from the library's operators and returns the result DataFrame. Jobs whose
-purpose is to write tables (staging, production, the star, extracts) write
-them under a fresh folder of the shared work folder and return what they wrote.
+purpose is to write tables (staging, production, the star, extracts, reports)
+write under a fresh folder of the shared work folder (``spark.checkpoint.dir``)
+and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleanse
+from tillroll.operators import aggregates, cleanse, contacts, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
-from tillroll.operators.warehouse import Star, build_star
-from tillroll.plans import reports
-from tillroll.sources.feeds import read_feeds
+from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
+from tillroll.plans import dashboard, pipeline, reports
+from tillroll.session import new_run_dir
+from tillroll.sources.feeds import read_feed, read_feeds
+from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
+
+RUN_AT = dt.datetime(2025, 1, 1)
 
 
-def star_of(spark: SparkSession, data_dir: str) -> Star:
+def star_of(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
     """The first-load star schema of the feeds in ``data_dir`` (lazy)."""
-    return build_star(spark, build_production(read_feeds(spark, data_dir)))
+    return build_star(spark, build_production(read_feeds(spark, data_dir)), as_of)
+
+
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table under a fresh run folder and return it read back."""
+    path = os.path.join(new_run_dir(spark, purpose), "table")
+    write_table(df, path)
+    return spark.read.parquet(path)
 
 
-# --- cleansing ---------------------------------------------------------------
+def _csv_extract(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a headed CSV extract and return it read back with its schema."""
+    path = os.path.join(new_run_dir(spark, purpose), "extract")
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
+
+
+# --- cleansing -------------------------------------------------------------------
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.clean_customers(read_feeds(spark, data_dir).customers)
+    return cleanse.clean_customers(read_feed(spark, data_dir, "shop_customers"))
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.clean_products(read_feeds(spark, data_dir).products)
+    return cleanse.clean_products(read_feed(spark, data_dir, "shop_products"))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.clean_transactions(read_feeds(spark, data_dir).transactions)
+    return cleanse.clean_transactions(read_feed(spark, data_dir, "shop_transactions"))
 
 
 def clean_transaction_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.clean_transaction_items(read_feeds(spark, data_dir).items)
+    return cleanse.clean_transaction_items(read_feed(spark, data_dir, "shop_transaction_items"))
 
 
 def row_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +75,187 @@ def foreign_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.foreign_key_quarantine(read_feeds(spark, data_dir))
 
 
-# --- reports -----------------------------------------------------------------
+def clean_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "production")
+    return pipeline.clean_to_production(spark, read_feeds(spark, data_dir), out, RUN_AT)
+
+
+def first_customer_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.first_customer_per_email(read_feed(spark, data_dir, "shop_customers"))
+
+
+def standardize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.standardize_contacts(read_feed(spark, data_dir, "shop_customers"))
+
+
+def customers_by_standard_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.customers_by_standard_email(read_feed(spark, data_dir, "shop_customers"))
+
+
+def recompute_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.recompute_line_totals(read_feed(spark, data_dir, "shop_transaction_items"))
+
+
+def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.recompute_order_totals(
+        read_feed(spark, data_dir, "shop_transactions"), read_feed(spark, data_dir, "shop_transaction_items")
+    )
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def null_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_cell_counts(read_feeds(spark, data_dir))
+
+
+def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_key_counts(read_feeds(spark, data_dir))
+
+
+def range_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.range_violation_counts(read_feeds(spark, data_dir))
+
+
+def line_total_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_total_mismatch_counts(read_feed(spark, data_dir, "shop_transaction_items"))
+
+
+def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_counts(read_feeds(spark, data_dir))
+
+
+def completeness_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.completeness_pct(read_feeds(spark, data_dir))
+
+
+def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_feeds(spark, data_dir).by_name()
+    for name in ("customer_changes_feed", "product_changes_feed"):
+        tables[name] = read_feed(spark, data_dir, name)
+    return quality.duplicate_row_counts(tables)
+
+
+def format_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.format_violation_counts(read_feeds(spark, data_dir))
+
+
+def non_positive_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.non_positive_margin_products(read_feed(spark, data_dir, "shop_products"))
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_score(read_feeds(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-dimension report, saved as JSON with the non-zero details per dimension."""
+    feeds = read_feeds(spark, data_dir)
+    out = new_run_dir(spark, "quality_report")
+    report = quality.data_quality_report(feeds)
+    write_json(report, os.path.join(out, "summary"))
+    details = quality.check_results(feeds)
+    write_json(details.where("violations > 0"), os.path.join(out, "details"))
+    return spark.read.schema(report.schema).json(os.path.join(out, "summary")).orderBy(
+        quality.dimension_order()
+    )
+
+
+def weighted_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.weighted_quality_score(read_feeds(spark, data_dir))
+
+
+def quality_gate_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_gate_status(read_feeds(spark, data_dir))
+
+
+def generation_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.integrity_summary(read_feeds(spark, data_dir))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    manifest = quality.dataset_manifest(read_feeds(spark, data_dir))
+    path = os.path.join(new_run_dir(spark, "manifest"), "manifest")
+    write_json(manifest, path)
+    return spark.read.schema(manifest.schema).json(path)
+
+
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_freshness(read_feeds(spark, data_dir))
+
+
+# --- star schema ---------------------------------------------------------------------
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = pipeline.build_star_schema(spark, data_dir, new_run_dir(spark, "star"))
+    return result.star.fact.select(*FACT_COLUMNS)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_date(read_feed(spark, data_dir, "shop_transactions"))
+
+
+def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_customers(build_production(read_feeds(spark, data_dir)).customers)
+
+
+def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_products(build_production(read_feeds(spark, data_dir)).products)
+
+
+def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = warehouse.dim_date(read_feed(spark, data_dir, "shop_transactions"))
+    return aggregates.holiday_flags(dates, read_feed(spark, data_dir, "holidays"))
+
+
+def fact_discount_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.fact_discount_amounts(star_of(spark, data_dir))
+
+
+def customer_segment_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.customer_segment_attribute(star_of(spark, data_dir))
+
+
+# Price bands used by the catalogue pages: upper bounds, then labels.
+PRICE_BOUNDS = (1000, 5000, 15000)
+PRICE_LABELS = ("Low", "Medium", "High", "Premium")
+
+
+def product_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    products = build_production(read_feeds(spark, data_dir)).products
+    return aggregates.product_price_range(products, PRICE_BOUNDS, PRICE_LABELS)
+
+
+def product_profit_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.product_profit_margins(build_production(read_feeds(spark, data_dir)).products)
+
+
+def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(spark, aggregates.agg_daily_sales(star_of(spark, data_dir)), "agg_daily_sales")
+
+
+def agg_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(spark, aggregates.agg_product_performance(star_of(spark, data_dir)), "agg_product_performance")
+
+
+def agg_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(spark, aggregates.agg_customer_metrics(star_of(spark, data_dir)), "agg_customer_metrics")
+
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.approx_daily_unique_customers(star_of(spark, data_dir))
+
+
+def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.approx_monthly_unique_customers(star_of(spark, data_dir))
+
+
+def approx_state_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.approx_state_unique_customers(star_of(spark, data_dir))
+
+
+# --- reports -----------------------------------------------------------------------
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +296,86 @@ def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discount_impact(star_of(spark, data_dir))
+
+
+def run_analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star once (written), then run the ten reports over the written star."""
+    work = new_run_dir(spark, "analytics")
+    star = pipeline.build_star_schema(spark, data_dir, os.path.join(work, "build")).star
+    return pipeline.run_analytics_reports(spark, star, os.path.join(work, "reports"))
+
+
+def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "export")
+
+    def built() -> Star:
+        return pipeline.build_star_schema(spark, data_dir, os.path.join(work, "build")).star
+
+    return pipeline.export_warehouse_csv(spark, built, os.path.join(work, "csv"))
+
+
+def csv_roundtrip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.csv_roundtrip_load(spark, read_feeds(spark, data_dir), new_run_dir(spark, "csv_roundtrip"))
+
+
+def stage_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.stage_raw_tables(spark, data_dir, new_run_dir(spark, "staging"), RUN_AT)
+
+
+# --- dashboard ---------------------------------------------------------------------
+
+
+def monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _csv_extract(spark, dashboard.monthly_extract(star_of(spark, data_dir)), "monthly_extract")
+
+
+def product_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _csv_extract(spark, dashboard.product_extract(star_of(spark, data_dir)), "product_extract")
+
+
+def segment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _csv_extract(spark, dashboard.segment_extract(star_of(spark, data_dir)), "segment_extract")
+
+
+def state_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _csv_extract(spark, dashboard.state_extract(star_of(spark, data_dir)), "state_extract")
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.executive_kpis(dashboard.monthly_extract(star_of(spark, data_dir)))
+
+
+def monthly_trend_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.monthly_trend_by_name(dashboard.monthly_extract(star_of(spark, data_dir)))
+
+
+def revenue_by_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.revenue_by_product_name(dashboard.product_extract(star_of(spark, data_dir)))
+
+
+def product_measure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.product_measure_table(dashboard.product_extract(star_of(spark, data_dir)))
+
+
+def summed_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.summed_margin_by_category(dashboard.product_extract(star_of(spark, data_dir)))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.segment_summary(dashboard.segment_extract(star_of(spark, data_dir)))
+
+
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.state_summary(dashboard.state_extract(star_of(spark, data_dir)))
+
+
+def filtered_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-half 2024 Electronics and Books sales paid by UPI or Credit Card."""
+    return dashboard.filtered_sales_kpis(
+        star_of(spark, data_dir),
+        date_from=dt.date(2024, 1, 1),
+        date_to=dt.date(2024, 6, 30),
+        categories=["Electronics", "Books"],
+        payment_methods=["UPI", "Credit Card"],
+        regions=None,
+    )
