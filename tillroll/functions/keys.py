@@ -23,8 +23,29 @@ _MAX_DIGITS = 17
 _MAX_DIGITS_VERSIONED = 13
 
 
-def id_key(natural_id: Column, prefix: str, *, version_date: Column | None = None) -> Column:
+def id_key_sql(natural_id: str, prefix: str, *, version_date: str | None = None) -> str:
+    """SQL text of :func:`id_key` for SQL operands."""
+    max_digits = _MAX_DIGITS if version_date is None else _MAX_DIGITS_VERSIONED
+    pattern = f"^{prefix}[0-9]{{1,{max_digits}}}$"
+    digits = f"substring({natural_id}, {len(prefix) + 1}, {max_digits})"
+    number = f"CAST(length({digits}) AS BIGINT) * {10**max_digits} + CAST({digits} AS BIGINT)"
+    hashed = natural_id
+    if version_date is not None:
+        days = f"datediff({version_date}, DATE'1970-01-01')"
+        number = f"({number}) * {1 << _DATE_BITS} + pmod({days}, {1 << _DATE_BITS})"
+        hashed = f"{natural_id}, {version_date}"
+    fallback = f"-pmod(xxhash64({hashed}), {1 << 62}) - 1"
+    return f"CAST(CASE WHEN {natural_id} RLIKE '{pattern}' THEN {number} ELSE {fallback} END AS BIGINT)"
+
+
+def id_key(natural_id: Column | str, prefix: str, *, version_date: Column | str | None = None) -> Column:
     """64-bit surrogate key of ``natural_id`` (and ``version_date`` when given)."""
+    if isinstance(natural_id, str) and (version_date is None or isinstance(version_date, str)):
+        return F.expr(id_key_sql(natural_id, prefix, version_date=version_date))
+    if isinstance(natural_id, str):
+        natural_id = F.col(natural_id)
+    if isinstance(version_date, str):
+        version_date = F.col(version_date)
     max_digits = _MAX_DIGITS if version_date is None else _MAX_DIGITS_VERSIONED
     pattern = f"^{prefix}[0-9]{{1,{max_digits}}}$"
     digits = F.substring(natural_id, len(prefix) + 1, max_digits)

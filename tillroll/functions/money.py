@@ -32,9 +32,32 @@ def _int_div(numer: Column, denom: Column) -> Column:
     return ((numer - remainder).cast(WIDE) / denom).cast(WIDE)
 
 
+def _ratio_sql(num: str, den: str, num_scale: int, den_scale: int, factor: int, scale: int, precision: int) -> str:
+    """SQL text of :func:`exact_ratio` for SQL operands (one expression, one JVM call)."""
+
+    def unscaled(x: str, s: int) -> str:
+        if s == 0:
+            return f"CAST(({x}) AS DECIMAL(38,0))"
+        return f"CAST(CAST(({x}) AS DECIMAL(38,{s})) * {10**s} AS DECIMAL(38,0))"
+
+    a = f"({unscaled(num, num_scale)} * {factor})"
+    b = unscaled(den, den_scale)
+    shift = den_scale - num_scale + scale
+    if shift >= 0:
+        a = f"CAST({a} * {10**shift} AS DECIMAL(38,0))"
+    else:
+        b = f"CAST({b} * {10 ** (-shift)} AS DECIMAL(38,0))"
+    numer = f"CAST(abs({a}) * 2 + abs({b}) AS DECIMAL(38,0))"
+    denom = f"CAST(abs({b}) * 2 AS DECIMAL(38,0))"
+    magnitude = f"CAST(CAST({numer} - pmod({numer}, {denom}) AS DECIMAL(38,0)) / {denom} AS DECIMAL(38,0))"
+    signed = f"CASE WHEN ({a} < 0) <> ({b} < 0) THEN -{magnitude} ELSE {magnitude} END"
+    scaled = f"CAST(CAST({signed} AS DECIMAL(38,0)) / {10**scale} AS DECIMAL({precision},{scale}))"
+    return f"CASE WHEN {b} <> 0 THEN {scaled} END"
+
+
 def exact_ratio(
-    num: Column,
-    den: Column,
+    num: Column | str,
+    den: Column | str,
     *,
     num_scale: int = 0,
     den_scale: int = 0,
@@ -48,7 +71,14 @@ def exact_ratio(
     carry (2 for money, 0 for counts). With integers ``A`` and ``B`` such that the
     target is ``A / B * 10**-scale``, the result is ``sign * ((2|A| + |B|) div 2|B|)``,
     which is round-half-up of ``A / B``. Null when ``den`` is zero or an input is null.
+    Operands given as SQL text (column names or expressions) build one SQL expression.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_ratio_sql(num, den, num_scale, den_scale, factor, scale, precision))
+    if isinstance(num, str):
+        num = F.expr(num)
+    if isinstance(den, str):
+        den = F.expr(den)
     a = _unscaled(num, num_scale) * F.lit(factor)
     b = _unscaled(den, den_scale)
     shift = den_scale - num_scale + scale
@@ -67,7 +97,7 @@ def exact_ratio(
     return F.when(b != 0, scaled)
 
 
-def exact_mean(total: Column, count: Column, *, scale_in: int = 2, precision: int = 16) -> Column:
+def exact_mean(total: Column | str, count: Column | str, *, scale_in: int = 2, precision: int = 16) -> Column:
     """Mean ``total / count`` rounded half up to 2 places; null when ``count`` is 0."""
     return exact_ratio(total, count, num_scale=scale_in, den_scale=0, precision=precision)
 

@@ -53,7 +53,7 @@ def agg_product_performance(star: Star) -> DataFrame:
     )
     return out.select(
         "product_id", "total_quantity_sold", "total_revenue", "total_profit",
-        exact_ratio(F.col("_disc_sum"), F.col("_disc_n"), num_scale=2, precision=5).alias("avg_discount_percentage"),
+        exact_ratio("_disc_sum", "_disc_n", num_scale=2, precision=5).alias("avg_discount_percentage"),
     )
 
 
@@ -67,7 +67,7 @@ def agg_customer_metrics(star: Star) -> DataFrame:
     last = F.to_date(F.col("_last_key").cast("string"), "yyyyMMdd")
     return per_customer.select(
         "customer_id", "total_transactions", "total_spent",
-        exact_ratio(F.col("total_spent"), F.col("total_transactions"), num_scale=2, precision=22).alias(
+        exact_ratio("total_spent", "total_transactions", num_scale=2, precision=22).alias(
             "avg_order_value"
         ),
         last.alias("last_purchase_date"),
@@ -114,7 +114,7 @@ def product_profit_margins(products: DataFrame) -> DataFrame:
     return products.select(
         "product_id", "price", "cost",
         exact_ratio(
-            F.col("price") - F.col("cost"), F.col("price"), num_scale=2, den_scale=2, factor=100, precision=10
+            "price - cost", "price", num_scale=2, den_scale=2, factor=100, precision=10
         ).alias("profit_margin_pct"),
     )
 

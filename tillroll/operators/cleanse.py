@@ -57,6 +57,13 @@ def _percentage(c: Column) -> Column:
     return (c >= 0) & (c <= 100)
 
 
+# SQL text of each check, for predicates emitted as one expression.
+CHECK_SQL: dict[Callable[[Column], Column], Callable[[str], str]] = {
+    _positive: lambda c: f"{c} > 0",
+    _non_negative: lambda c: f"{c} >= 0",
+    _percentage: lambda c: f"({c} >= 0 AND {c} <= 100)",
+}
+
 # Production constraints per staged table: NOT NULL columns, CHECK predicates
 # (which a null passes) and VARCHAR lengths in characters.
 ROW_RULES: dict[str, TableRules] = {
@@ -141,12 +148,16 @@ def rule_violations(table: str, df_columns: list[str] | None = None) -> Column:
 
 
 def passes_row_rules(table: str) -> Column:
-    """True when a row breaks no production rule (same rules as :func:`rule_violations`)."""
+    """True when a row breaks no production rule (same rules as :func:`rule_violations`).
+
+    Emitted as one SQL predicate so that Parquet scans receive the not-null
+    parts as pushed filters.
+    """
     rules = ROW_RULES[table]
-    conds: list[Column] = [F.col(c).isNotNull() for c in rules.required]
-    conds += [F.coalesce(check(F.col(c)), F.lit(True)) for c, check in rules.checks.items()]
-    conds += [F.coalesce(F.length(F.col(c)) <= n, F.lit(True)) for c, n in rules.lengths.items()]
-    return reduce(lambda a, b: a & b, conds)
+    conds = [f"{c} IS NOT NULL" for c in rules.required]
+    conds += [f"coalesce({CHECK_SQL[check](c)}, true)" for c, check in rules.checks.items()]
+    conds += [f"coalesce(length({c}) <= {n}, true)" for c, n in rules.lengths.items()]
+    return F.expr(" AND ".join(conds))
 
 
 # ---------------------------------------------------------------------------
@@ -207,19 +218,43 @@ def _flag_duplicates(survivors: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return out.withColumn("_dup", dup_any).drop(*[f"_is_dup_{k}" for k in keys])
 
 
-@dataclass(frozen=True)
 class Production:
-    """Collapsed staged rows of each table, each labelled with its rejection reason.
+    """Production view of the four feeds.
 
-    ``labelled[name]`` holds the business columns plus ``reason`` (null for an
-    accepted row). ``accepted(name)`` is the production table of that feed.
+    ``keyed[name]`` holds the rows that pass the row and key rules (stages 1-3)
+    and ``accepted(name)`` the production table (all four stages).
+    ``labelled[name]`` holds every collapsed staged row with its rejection
+    ``reason`` (null when accepted); it feeds the outcome counts and the
+    quarantine, and is only planned when asked for.
     """
 
-    labelled: dict[str, DataFrame]
+    def __init__(
+        self,
+        keyed: dict[str, DataFrame],
+        labelled: dict[str, DataFrame] | Callable[[], dict[str, DataFrame]] | None = None,
+        references_checked: bool = False,
+    ):
+        self.keyed = keyed
+        self._labelled = labelled
+        self.references_checked = references_checked
+
+    @property
+    def labelled(self) -> dict[str, DataFrame]:
+        if callable(self._labelled):
+            self._labelled = self._labelled()
+        if self._labelled is None:
+            raise ValueError("this production view carries no rejected rows")
+        return self._labelled
 
     def accepted(self, name: str) -> DataFrame:
-        df = self.labelled[name]
-        return df.where(F.col("reason").isNull()).drop("reason")
+        rows = self.keyed[name]
+        if self.references_checked:
+            return rows
+        columns = rows.columns
+        for column, parent, parent_key in REFERENCES.get(name, ()):
+            parents = self.accepted(parent).select(F.col(parent_key).alias(column))
+            rows = rows.join(parents, column, "left_semi")
+        return rows.select(*columns)
 
     def rejected(self, name: str) -> DataFrame:
         return self.labelled[name].where(F.col("reason").isNotNull())
@@ -241,6 +276,38 @@ class Production:
         return self.accepted("shop_transaction_items")
 
 
+def single_version_rows(name: str, staged: DataFrame) -> DataFrame:
+    """Rows passing the row rules whose key (and, for customers, email) holds one distinct row.
+
+    Collapsing and the key check happen in one aggregation per key: the key's
+    surviving rows reduce to their smallest and largest row, and the key is
+    accepted exactly when the two are equal, i.e. its rows collapse to one. Both
+    reductions combine partially before the shuffle, so a key repeated in a
+    third of all rows still costs one small record per partition.
+    """
+    columns = business_columns(name)
+    key = PRIMARY_KEYS[name]
+    survivors = staged.where(passes_row_rules(name)).select(*columns)
+    others = [c for c in columns if c != key]
+    row = F.struct(*[F.col(c) for c in others])
+    per_key = survivors.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    single = per_key.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+        key, *[F.col(f"_lo.{c}").alias(c) for c in others]
+    )
+    for extra in UNIQUE_KEYS[name]:
+        if extra == key:
+            continue
+        whole = F.struct(*[F.col(c) for c in columns if c != extra])
+        shared = (
+            survivors.groupBy(extra)
+            .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+            .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(extra)
+        )
+        single = single.join(shared, extra, "left_anti")
+    return single.select(*columns)
+
+
 def _stage_to_key_check(name: str, staged: DataFrame) -> DataFrame:
     """Stages 1-3 of one table: collapsed rows with ``reason`` row_rule / duplicate_key / null."""
     collapsed = collapse(staged)
@@ -273,8 +340,8 @@ def _flag_orphans(child: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFr
     return out.drop(*[f"_found_{i}" for i in range(len(refs))])
 
 
-def build_production(feeds: Feeds) -> Production:
-    """Label every collapsed staged row of the four feeds as accepted or rejected."""
+def labelled_rows(feeds: Feeds) -> dict[str, DataFrame]:
+    """Every collapsed staged row of the four feeds with its rejection reason."""
     staged = feeds.by_name()
     customers = _stage_to_key_check("shop_customers", staged["shop_customers"])
     products = _stage_to_key_check("shop_products", staged["shop_products"])
@@ -290,13 +357,19 @@ def build_production(feeds: Feeds) -> Production:
         _stage_to_key_check("shop_transaction_items", staged["shop_transaction_items"]),
         [("transaction_id", accepted_transaction_ids), ("product_id", accepted_product_ids)],
     )
+    return {
+        "shop_customers": customers,
+        "shop_products": products,
+        "shop_transactions": transactions,
+        "shop_transaction_items": items,
+    }
+
+
+def build_production(feeds: Feeds) -> Production:
+    """Production view of the feeds: accepted rows now, labelled rows when asked for."""
     return Production(
-        labelled={
-            "shop_customers": customers,
-            "shop_products": products,
-            "shop_transactions": transactions,
-            "shop_transaction_items": items,
-        }
+        keyed={name: single_version_rows(name, df) for name, df in feeds.by_name().items()},
+        labelled=lambda: labelled_rows(feeds),
     )
 
 

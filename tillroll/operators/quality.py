@@ -216,7 +216,7 @@ def completeness_pct(feeds: Feeds) -> DataFrame:
                 F.col("non_null_cells").cast("bigint").alias("non_null_cells"),
             ).withColumn(
                 "completeness_pct",
-                exact_ratio(F.col("non_null_cells"), F.col("cells"), factor=100, precision=5),
+                exact_ratio("non_null_cells", "cells", factor=100, precision=5),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -381,7 +381,7 @@ def checked_completeness(feeds: Feeds) -> DataFrame:
         ],
     ).agg(F.sum("cells").cast("bigint").alias("cells"))
     return _one_row_join(nulls, cells).select(
-        exact_ratio(F.col("cells") - F.col("nulls"), F.col("cells"), factor=100, precision=5).alias("completeness")
+        exact_ratio("cells - nulls", "cells", factor=100, precision=5).alias("completeness")
     )
 
 

@@ -43,15 +43,15 @@ FACT_COLUMNS = [
 ]
 
 
-def customer_key(customer_id, version_date=None):
+def customer_key(customer_id="customer_id", version_date=None):
     return id_key(customer_id, "CUST", version_date=version_date)
 
 
-def product_key(product_id, version_date=None):
+def product_key(product_id="product_id", version_date=None):
     return id_key(product_id, "PROD", version_date=version_date)
 
 
-def sales_key(item_id):
+def sales_key(item_id="item_id"):
     return id_key(item_id, "ITEM")
 
 
@@ -125,7 +125,7 @@ def dim_customers(customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First-load customer dimension: one current version per accepted customer."""
     eff = F.lit(as_of).cast("date")
     return customers.select(
-        customer_key(F.col("customer_id")).alias("customer_key"),
+        customer_key("customer_id").alias("customer_key"),
         "customer_id",
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
         "email", "city", "state", "country", "age_group", "registration_date",
@@ -139,7 +139,7 @@ def dim_products(products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First-load product dimension: one current version per accepted product."""
     eff = F.lit(as_of).cast("date")
     return products.select(
-        product_key(F.col("product_id")).alias("product_key"),
+        product_key("product_id").alias("product_key"),
         "product_id", "product_name", "category", "sub_category", "brand",
         eff.alias("effective_date"),
         F.lit(None).cast("date").alias("end_date"),
@@ -148,9 +148,11 @@ def dim_products(products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def fact_sales(items: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Line-level sales fact from accepted lines, headers and products.
+    """Line-level sales fact from lines, accepted headers and accepted products.
 
-    Lines whose header pays with another spelling than the five payment methods
+    ``items`` may be the lines passing the row and key rules: the inner joins to
+    the accepted (unique) headers and products are themselves the reference
+    check, so accepted lines need no separate semi-join. Lines whose header pays with another spelling than the five payment methods
     drop out. ``profit = round(line_total - quantity * cost, 2)``, possibly negative.
     """
     headers = transactions.where(
@@ -164,12 +166,12 @@ def fact_sales(items: DataFrame, transactions: DataFrame, products: DataFrame) -
     q = F.col("quantity").cast(DecimalType(10, 0))
     profit = half_up(F.col("line_total") - q * F.col("cost"), 2).cast(DecimalType(12, 2))
     return joined.select(
-        sales_key(F.col("item_id")).alias("sales_key"),
+        sales_key("item_id").alias("sales_key"),
         "item_id",
         "transaction_id",
-        customer_key(F.col("customer_id")).alias("customer_key"),
+        customer_key("customer_id").alias("customer_key"),
         "customer_id",
-        product_key(F.col("product_id")).alias("product_key"),
+        product_key("product_id").alias("product_key"),
         "product_id",
         payment_method_key(F.col("payment_method_name")).alias("payment_method_key"),
         "payment_method_name",
@@ -199,7 +201,7 @@ class Star:
 def build_star(spark: SparkSession, production: Production, as_of=DEFAULT_AS_OF) -> Star:
     """The star schema over accepted production rows (lazy; nothing runs yet)."""
     return Star(
-        fact=fact_sales(production.items, production.transactions, production.products),
+        fact=fact_sales(production.keyed["shop_transaction_items"], production.transactions, production.products),
         customers=dim_customers(production.customers, as_of),
         products=dim_products(production.products, as_of),
         dates=dim_date(production.transactions),

@@ -41,7 +41,7 @@ def product_extract(star: Star) -> DataFrame:
     return per_product.join(attrs, "product_id", "inner").select(
         "product_id", "product_name", "category", "total_revenue", "units_sold",
         exact_ratio(
-            F.col("profit"), F.col("total_revenue"), num_scale=2, den_scale=2, factor=100, precision=10
+            "profit", "total_revenue", num_scale=2, den_scale=2, factor=100, precision=10
         ).alias("profit_margin_pct"),
     )
 
@@ -72,11 +72,11 @@ def executive_kpis(monthly: DataFrame) -> DataFrame:
     )
     return totals.select(
         "total_revenue", "total_profit", "total_transactions",
-        exact_ratio(F.col("total_revenue"), F.col("total_transactions"), num_scale=2, precision=22).alias(
+        exact_ratio("total_revenue", "total_transactions", num_scale=2, precision=22).alias(
             "average_order_value"
         ),
         exact_ratio(
-            F.col("total_profit"), F.col("total_revenue"), num_scale=2, den_scale=2, factor=100, precision=10
+            "total_profit", "total_revenue", num_scale=2, den_scale=2, factor=100, precision=10
         ).alias("profit_margin"),
     )
 
@@ -140,7 +140,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     whole = Window.partitionBy()
     return per_tier.select(
         "spending_segment", "customer_count", "segment_revenue", "avg_customer_value",
-        exact_ratio(F.col("customer_count"), F.sum("customer_count").over(whole), factor=100, precision=5).alias(
+        exact_ratio("customer_count", "sum(customer_count) OVER ()", factor=100, precision=5).alias(
             "customer_share_pct"
         ),
     )
@@ -203,8 +203,8 @@ def filtered_sales_kpis(star: Star, **filters) -> DataFrame:
     )
     return totals.select(
         "lines", "revenue", "profit", "customers",
-        exact_ratio(F.col("revenue"), F.col("lines"), num_scale=2, precision=22).alias("average_line_value"),
+        exact_ratio("revenue", "lines", num_scale=2, precision=22).alias("average_line_value"),
         exact_ratio(
-            F.col("profit"), F.col("revenue"), num_scale=2, den_scale=2, factor=100, precision=10
+            "profit", "revenue", num_scale=2, den_scale=2, factor=100, precision=10
         ).alias("margin_pct"),
     )

@@ -86,10 +86,10 @@ def clean_to_production(
         accepted = production.accepted(name).withColumns({"created_at": stamp, "updated_at": stamp})
         write_table(accepted, os.path.join(production_dir, name))
     write_table(quarantine_rows(production), os.path.join(production_dir, "quarantine"))
-    return production_counts(read_production_labels(spark, production_dir, production))
+    return production_counts(read_production_labels(spark, production_dir))
 
 
-def read_production_labels(spark: SparkSession, production_dir: str, production: Production) -> Production:
+def read_production_labels(spark: SparkSession, production_dir: str) -> Production:
     """The labelled rows reconstructed from what was written (accepted tables + quarantine)."""
     quarantine = spark.read.parquet(os.path.join(production_dir, "quarantine"))
     labelled = {}
@@ -99,20 +99,17 @@ def read_production_labels(spark: SparkSession, production_dir: str, production:
         )
         rejected = quarantine.where(F.col("table_name") == name).select("reason")
         labelled[name] = accepted.unionByName(rejected)
-    return Production(labelled=labelled)
+    return Production(keyed={}, labelled=labelled)
 
 
 def read_production(spark: SparkSession, production_dir: str) -> Production:
-    """Accepted production tables as a :class:`Production` (every row labelled accepted)."""
-    labelled = {}
+    """Written production tables as a :class:`Production` whose rows are all accepted."""
+    accepted = {}
     for name in CORE_FEEDS:
         cols = [f.name for f in FEED_SCHEMAS[name].fields if f.name not in ("loaded_at", "batch_id")]
-        labelled[name] = (
-            spark.read.parquet(os.path.join(production_dir, name))
-            .select(*cols)
-            .withColumn("reason", F.lit(None).cast("string"))
-        )
-    return Production(labelled=labelled)
+        accepted[name] = spark.read.parquet(os.path.join(production_dir, name)).select(*cols)
+    labelled = {name: df.withColumn("reason", F.lit(None).cast("string")) for name, df in accepted.items()}
+    return Production(labelled=labelled, keyed=accepted, references_checked=True)
 
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_payment_method", "fact_sales")

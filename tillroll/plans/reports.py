@@ -61,7 +61,7 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
             F.col("lines").alias("times_sold"),
             F.col("revenue").alias("total_revenue"),
             F.col("units").alias("units_sold"),
-            exact_mean(F.col("sum_unit_price"), F.col("lines")).alias("avg_price"),
+            exact_mean("sum_unit_price", "lines").alias("avg_price"),
         )
         .orderBy(F.col("total_revenue").desc(), F.col("product_id").asc())
     )
@@ -80,7 +80,7 @@ def monthly_sales(star: Star) -> DataFrame:
         "year", "month",
         month_name(F.col("month")).alias("month_name"),
         "total_transactions", "total_revenue", "total_profit", "unique_customers",
-        exact_mean(F.col("total_revenue"), F.col("total_transactions")).alias("avg_transaction_value"),
+        exact_mean("total_revenue", "total_transactions").alias("avg_transaction_value"),
     ).orderBy("year", "month")
 
 
@@ -106,7 +106,7 @@ def spending_segments(
     return out.select(
         "spending_segment", "customer_count",
         F.col("segment_revenue").cast(DecimalType(22, 2)).alias("segment_revenue"),
-        exact_mean(F.col("segment_revenue"), F.col("customer_count"), precision=22).alias("avg_customer_value"),
+        exact_mean("segment_revenue", "customer_count", precision=22).alias("avg_customer_value"),
     ).orderBy(band_position(F.col("spending_segment"), labels))
 
 
@@ -122,7 +122,7 @@ def category_performance(star: Star) -> DataFrame:
     return out.select(
         "category", "product_count", "category_revenue", "category_profit", "units_sold",
         exact_ratio(
-            F.col("category_profit"), F.col("category_revenue"),
+            "category_profit", "category_revenue",
             num_scale=2, den_scale=2, factor=100, precision=10,
         ).alias("profit_margin_pct"),
     ).orderBy(F.col("category_revenue").desc(), F.col("category").asc())
@@ -144,10 +144,10 @@ def payment_distribution(star: Star) -> DataFrame:
         payment_type(F.col("payment_method_name")).alias("payment_type"),
         "transaction_count", "total_revenue",
         exact_ratio(
-            F.col("transaction_count"), F.sum("transaction_count").over(whole), factor=100, precision=10,
+            "transaction_count", "sum(transaction_count) OVER ()", factor=100, precision=10,
         ).alias("pct_transactions"),
         exact_ratio(
-            F.col("total_revenue"), F.sum("total_revenue").over(whole),
+            "total_revenue", "sum(total_revenue) OVER ()",
             num_scale=2, den_scale=2, factor=100, precision=10,
         ).alias("pct_revenue"),
     ).orderBy(F.col("total_revenue").desc(), F.col("payment_method_name").asc())
@@ -175,7 +175,7 @@ def state_performance(star: Star) -> DataFrame:
         F.col("buyers").alias("unique_customers"),
         F.col("lines").alias("transaction_count"),
         F.col("revenue").alias("state_revenue"),
-        exact_ratio(F.col("revenue"), F.col("buyers"), num_scale=2, precision=22).alias("revenue_per_customer"),
+        exact_ratio("revenue", "buyers", num_scale=2, precision=22).alias("revenue_per_customer"),
     ).orderBy(F.col("state_revenue").desc(), F.col("state").asc_nulls_last())
 
 
@@ -189,7 +189,7 @@ def customer_lifetime_value(star: Star, as_of: dt.date = DEFAULT_AS_OF, n: int =
             "customer_id", "full_name", "email",
             F.col("lines").alias("transaction_count"),
             "total_spent",
-            exact_mean(F.col("total_spent"), F.col("lines")).alias("avg_order_value"),
+            exact_mean("total_spent", "lines").alias("avg_order_value"),
             F.datediff(F.lit(as_of).cast("date"), F.col("registration_date")).alias("days_since_registration"),
         )
         .orderBy(F.col("total_spent").desc(), F.col("customer_id").asc())
@@ -206,10 +206,10 @@ def product_profitability(star: Star, n: int = 15) -> DataFrame:
             F.col("revenue").alias("product_revenue"),
             F.col("profit").alias("product_profit"),
             exact_ratio(
-                F.col("profit"), F.col("revenue"), num_scale=2, den_scale=2, factor=100, precision=10,
+                "profit", "revenue", num_scale=2, den_scale=2, factor=100, precision=10,
             ).alias("profit_margin_pct"),
             F.col("units").alias("units_sold"),
-            exact_mean(F.col("sum_unit_price"), F.col("lines")).alias("avg_selling_price"),
+            exact_mean("sum_unit_price", "lines").alias("avg_selling_price"),
         )
         .orderBy(F.col("product_profit").desc(), F.col("product_id").asc())
     )
@@ -231,7 +231,7 @@ def weekday_sales(star: Star) -> DataFrame:
     return per_weekday.orderBy("weekday").select(
         names.alias("day_name"),
         "transaction_count",
-        exact_mean(F.col("total_day_revenue"), F.col("transaction_count")).alias("avg_transaction_value"),
+        exact_mean("total_day_revenue", "transaction_count").alias("avg_transaction_value"),
         "total_day_revenue",
         "sales_days",
     )
@@ -265,7 +265,7 @@ def discount_impact(star: Star) -> DataFrame:
     )
     return out.select(
         "discount_range", "quantity_sold", "total_revenue",
-        exact_mean(F.col("total_revenue"), F.col("quantity_sold")).alias("avg_line_total"),
+        exact_mean("total_revenue", "quantity_sold").alias("avg_line_total"),
         "total_profit",
     ).orderBy(band_position(F.col("discount_range"), DISCOUNT_BANDS))
 

@@ -6,7 +6,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.schemas import FEED_SCHEMAS
 
@@ -18,12 +17,10 @@ def feed_path(data_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed from ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    Columns are selected by name and cast to the declared types, so a file that
-    stores extra columns or a narrower type still yields the declared shape.
+    The schema is given to the reader, so no file footer is read to infer it and
+    columns are matched by name (extra stored columns are ignored).
     """
-    schema = FEED_SCHEMAS[name]
-    df = spark.read.parquet(feed_path(data_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
 @dataclass(frozen=True)
