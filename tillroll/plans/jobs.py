@@ -13,11 +13,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import aggregates, cleanse, contacts, quality, totals, warehouse
+from tillroll.operators import aggregates, cleanse, contacts, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
-from tillroll.plans import dashboard, pipeline, reports
+from tillroll.plans import dashboard, monitoring, pipeline, reports
 from tillroll.session import new_run_dir
 from tillroll.sources.feeds import read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
@@ -379,3 +380,116 @@ def filtered_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         payment_methods=["UPI", "Credit Card"],
         regions=None,
     )
+
+
+# --- dimension history -----------------------------------------------------------------
+
+
+def _merged_history(
+    spark: SparkSession,
+    initial: DataFrame,
+    changes: DataFrame,
+    key: str,
+    tracked: tuple[str, ...],
+    purpose: str,
+) -> DataFrame:
+    """Store the first versions, merge the changes into them, store the merged history.
+
+    The merge reads the stored dimension and writes a new folder (never the
+    folder it reads). Merging the same changes into the merged history again
+    leaves it unchanged.
+    """
+    run = new_run_dir(spark, purpose)
+    stored_path = os.path.join(run, "v0")
+    write_table(initial, stored_path)
+    stored = spark.read.parquet(stored_path)
+    merged = history.merge_history(stored, history.daily_changes(changes, key, tracked), key, tracked)
+    merged_path = os.path.join(run, "v1")
+    write_table(merged, merged_path)
+    return spark.read.parquet(merged_path)
+
+
+def _customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = build_production(read_feeds(spark, data_dir)).customers
+    initial = history.initial_versions(accepted, "customer_id", history.CUSTOMER_TRACKED, history.DEFAULT_START)
+    changes = read_feed(spark, data_dir, "customer_changes_feed")
+    return _merged_history(spark, initial, changes, "customer_id", history.CUSTOMER_TRACKED, "customer_history")
+
+
+def _product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = build_production(read_feeds(spark, data_dir)).products
+    initial = history.initial_versions(accepted, "product_id", history.PRODUCT_TRACKED, history.DEFAULT_START)
+    changes = read_feed(spark, data_dir, "product_changes_feed")
+    return _merged_history(spark, initial, changes, "product_id", history.PRODUCT_TRACKED, "product_history")
+
+
+def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_dimension_rows(_customer_history(spark, data_dir))
+
+
+def scd2_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.product_dimension_rows(_product_history(spark, data_dir))
+
+
+def _sale_time_lines(spark: SparkSession, data_dir: str, customer_history: DataFrame) -> DataFrame:
+    fact = star_of(spark, data_dir).fact.select(
+        "item_id", "customer_id", "product_id", "line_total",
+        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("sale_date"),
+    )
+    customers = customer_history.select("customer_id", "effective_date", "end_date", "city", "state")
+    products = _product_history(spark, data_dir).select(
+        "product_id", "effective_date", "end_date", "category", "price"
+    )
+    with_customer = history.as_of_join(fact, customers, "customer_id", "sale_date", "c_")
+    return history.as_of_join(with_customer, products, "product_id", "sale_date", "p_")
+
+
+def fact_point_in_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _sale_time_lines(spark, data_dir, _customer_history(spark, data_dir))
+    return lines.select(
+        "item_id", "customer_id",
+        F.col("c_effective_date").alias("customer_effective_date"),
+        F.col("c_city").alias("city"), F.col("c_state").alias("state"),
+        "product_id",
+        F.col("p_effective_date").alias("product_effective_date"),
+        F.col("p_category").alias("category"), F.col("p_price").alias("price"),
+    )
+
+
+def state_revenue_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    customer_history = _customer_history(spark, data_dir)
+    lines = _sale_time_lines(spark, data_dir, customer_history)
+    current = customer_history.where("is_current").select("customer_id", "state")
+    return history.revenue_by_state_views(lines, current)
+
+
+def append_new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = build_production(read_feeds(spark, data_dir)).customers
+    feed = read_feed(spark, data_dir, "customer_changes_feed")
+    return history.append_new_members(
+        stored, feed, "customer_id", "changed_at", ["email", "city", "state", "age_group"]
+    )
+
+
+# --- monitoring ----------------------------------------------------------------------
+
+
+def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.load_lateness_profile(
+        read_feed(spark, data_dir, "shop_transactions"), read_feed(spark, data_dir, "shop_transaction_items")
+    )
+
+
+def report_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = pipeline.materialize_star(spark, star_of(spark, data_dir))
+    return monitoring.report_revenue_reconciliation(star)
+
+
+def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.revenue_anomaly_days(
+        read_feed(spark, data_dir, "shop_transactions"), read_feed(spark, data_dir, "shop_transaction_items")
+    )
+
+
+def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.daily_refresh_run(spark, data_dir, new_run_dir(spark, "refresh"), RUN_AT)

@@ -254,3 +254,67 @@ def csv_roundtrip_load(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataF
         equal = written == read and df.exceptAll(back).limit(1).count() == 0 and back.exceptAll(df).limit(1).count() == 0
         results.append((name, written, read, equal))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_read bigint, rows_equal boolean")
+
+
+def materialize_star(spark: SparkSession, star: Star) -> Star:
+    """The star with its fact and dimensions checkpointed (reliably, in the shared folder).
+
+    Several reports over the result share one computation of the star, and the
+    lineage back to the raw feeds is cut, so a lost executor recomputes only
+    the report, not the cleansing.
+    """
+    from tillroll.session import shared_dir
+
+    shared_dir(spark)
+    return Star(
+        fact=star.fact.checkpoint(eager=True),
+        customers=star.customers.checkpoint(eager=True),
+        products=star.products.checkpoint(eager=True),
+        dates=star.dates,
+        payment_methods=star.payment_methods,
+    )
+
+
+REFRESH_SCHEMA = "step string, status string, detail string"
+
+
+def daily_refresh_run(
+    spark: SparkSession,
+    raw_dir: str,
+    work_dir: str,
+    as_of: dt.datetime,
+    max_age_hours: float = 25,
+) -> DataFrame:
+    """Nightly run: check freshness and the quality gate; rebuild only when the gate passes.
+
+    Stale feeds are reported (status 'warning', with their names) so that an
+    operator sees which extract did not arrive; the quality gate decides
+    whether the star and the reports are rebuilt. Returns the run log, one row
+    per step: freshness, quality_gate, build_star_schema and
+    run_analytics_reports with status 'success', 'warning', 'failed' or 'skipped'.
+    """
+    from tillroll.sources.feeds import read_feeds
+
+    log: list[tuple[str, str, str]] = []
+    feeds = read_feeds(spark, raw_dir)
+    stale = [r["table_name"] for r in quality.table_freshness(feeds, as_of, max_age_hours).collect() if r["is_stale"]]
+    log.append(("freshness", "warning" if stale else "success", ",".join(stale) or "all feeds fresh"))
+    gate = quality.quality_gate_status(feeds).first()
+    gate_ok = gate is not None and gate["gate"] == "PASS"
+    detail = "no result" if gate is None else f"score {gate['quality_score']} completeness {gate['completeness']} alert {gate['alert']}"
+    log.append(("quality_gate", "success" if gate_ok else "failed", detail))
+    if not gate_ok:
+        log.append(("build_star_schema", "skipped", "gate not passed"))
+        log.append(("run_analytics_reports", "skipped", "gate not passed"))
+        return spark.createDataFrame(log, REFRESH_SCHEMA)
+    try:
+        result = build_star_schema(spark, raw_dir, os.path.join(work_dir, "build"), as_of=as_of.date())
+        log.append(("build_star_schema", "success", f"{result.star.fact.count()} fact rows"))
+    except Exception as exc:
+        log.append(("build_star_schema", "failed", type(exc).__name__))
+        log.append(("run_analytics_reports", "skipped", "star not built"))
+        return spark.createDataFrame(log, REFRESH_SCHEMA)
+    runs = run_analytics_reports(spark, result.star, os.path.join(work_dir, "reports"))
+    failed = runs.where(F.col("status") != "success").count()
+    log.append(("run_analytics_reports", "failed" if failed else "success", f"{10 - failed} of 10 reports written"))
+    return spark.createDataFrame(log, REFRESH_SCHEMA)
