@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import aggregates, cleanse, contacts, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
-from tillroll.plans import dashboard, monitoring, pipeline, reports
+from tillroll.plans import dashboard, incremental, monitoring, pipeline, reports
 from tillroll.session import new_run_dir
 from tillroll.sources.feeds import read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
@@ -493,3 +493,28 @@ def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.daily_refresh_run(spark, data_dir, new_run_dir(spark, "refresh"), RUN_AT)
+
+
+# --- incremental loading -------------------------------------------------------------
+
+
+def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Load all delivered batches into the fact in ``runs`` restarts, then return the stored fact.
+
+    Each run opens the stored state afresh, as a restarted nightly job would.
+    """
+    feeds = read_feeds(spark, data_dir)
+    production = build_production(feeds)
+    bounds = feeds.items.select("batch_id").unionByName(feeds.transactions.select("batch_id")).agg(
+        F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")
+    ).first()
+    state_root = new_run_dir(spark, "incremental_fact")
+    if bounds is not None and bounds["hi"] is not None:
+        lo, hi = int(bounds["lo"]), int(bounds["hi"])
+        stops = sorted({lo + (hi - lo) * k // runs for k in range(1, runs)} | {hi})
+        for stop in stops:
+            incremental.load_batches(
+                spark, state_root, feeds.items, feeds.transactions,
+                production.customers.select("customer_id"), production.products, stop,
+            )
+    return incremental.stored_fact(spark, state_root)
