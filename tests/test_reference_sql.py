@@ -12,7 +12,8 @@ from .conftest import duck, rows, same_bag
 ORDERED = {
     "top_products", "monthly_sales", "spending_segments", "category_performance",
     "payment_distribution", "state_performance", "customer_lifetime_value",
-    "product_profitability", "weekday_sales", "discount_impact",
+    "product_profitability", "weekday_sales", "discount_impact", "monthly_trend_by_name",
+    "revenue_by_product_name",
 }
 
 STATEMENTS = reference_sql.statements()
