@@ -27,8 +27,12 @@ RUN_AT = dt.datetime(2025, 1, 1)
 
 
 def star_of(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
-    """The first-load star schema of the feeds in ``data_dir`` (lazy)."""
-    return build_star(spark, build_production(read_feeds(spark, data_dir)), as_of)
+    """The first-load star schema of the feeds in ``data_dir``.
+
+    Built and written once per version of the feed files, then read back, so
+    reports run over the stored star instead of repeating the cleansing.
+    """
+    return pipeline.stored_star(spark, data_dir, as_of)
 
 
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:

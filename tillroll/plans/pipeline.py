@@ -318,3 +318,58 @@ def daily_refresh_run(
     failed = runs.where(F.col("status") != "success").count()
     log.append(("run_analytics_reports", "failed" if failed else "success", f"{10 - failed} of 10 reports written"))
     return spark.createDataFrame(log, REFRESH_SCHEMA)
+
+
+STAR_DONE = "_STAR_COMPLETE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def feeds_fingerprint(spark: SparkSession, raw_dir: str, as_of: dt.date) -> str:
+    """Digest of the feed files' paths, sizes and modification times (file metadata only)."""
+    import hashlib
+
+    from tillroll.sources.feeds import feed_path
+
+    digest = hashlib.sha256(str(as_of).encode())
+    for name in CORE_FEEDS:
+        hpath, fs = _fs(spark, feed_path(raw_dir, name))
+        entries = []
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode())
+    return digest.hexdigest()[:32]
+
+
+def stored_star(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
+    """The star of ``raw_dir``, built once per version of the feeds and read back afterwards.
+
+    Builds are written under ``<shared folder>/tillroll/stars/<fingerprint>/<build id>``
+    and marked complete last; a reader takes any complete build of the current
+    fingerprint, so concurrent builders never see each other's partial output.
+    A change to any feed file changes the fingerprint and triggers a new build.
+    """
+    import uuid
+
+    from tillroll.session import shared_dir
+    from tillroll.sources.feeds import read_feeds
+
+    root = os.path.join(shared_dir(spark), "tillroll", "stars", feeds_fingerprint(spark, raw_dir, as_of))
+    hroot, fs = _fs(spark, root)
+    if fs.exists(hroot):
+        for st in fs.listStatus(hroot):
+            build = st.getPath().toString()
+            done, _ = _fs(spark, os.path.join(build, STAR_DONE))
+            if fs.exists(done):
+                return read_star(spark, build)
+    build = os.path.join(root, uuid.uuid4().hex)
+    write_star(build_star(spark, build_production(read_feeds(spark, raw_dir)), as_of), build)
+    done, _ = _fs(spark, os.path.join(build, STAR_DONE))
+    fs.create(done, True).close()
+    return read_star(spark, build)
