@@ -342,22 +342,37 @@ def _flag_orphans(child: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFr
     return out.drop(*[f"_found_{i}" for i in range(len(refs))])
 
 
-def labelled_rows(feeds: Feeds) -> dict[str, DataFrame]:
-    """Every collapsed staged row of the four feeds with its rejection reason."""
+def labelled_rows(
+    feeds: Feeds,
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Every collapsed staged row of the four feeds with its rejection reason.
+
+    ``materialize(name, df)`` may write a table's labelled rows and return them
+    read back; tables are labelled parents first, so a child's reference check
+    then joins the stored parents instead of recomputing them.
+    """
+    keep = materialize or (lambda name, df: df)
     staged = feeds.by_name()
-    customers = _stage_to_key_check("shop_customers", staged["shop_customers"])
-    products = _stage_to_key_check("shop_products", staged["shop_products"])
+    customers = keep("shop_customers", _stage_to_key_check("shop_customers", staged["shop_customers"]))
+    products = keep("shop_products", _stage_to_key_check("shop_products", staged["shop_products"]))
     accepted_customer_ids = customers.where(F.col("reason").isNull()).select("customer_id")
     accepted_product_ids = products.where(F.col("reason").isNull()).select("product_id")
 
-    transactions = _flag_orphans(
-        _stage_to_key_check("shop_transactions", staged["shop_transactions"]),
-        [("customer_id", accepted_customer_ids)],
+    transactions = keep(
+        "shop_transactions",
+        _flag_orphans(
+            _stage_to_key_check("shop_transactions", staged["shop_transactions"]),
+            [("customer_id", accepted_customer_ids)],
+        ),
     )
     accepted_transaction_ids = transactions.where(F.col("reason").isNull()).select("transaction_id")
-    items = _flag_orphans(
-        _stage_to_key_check("shop_transaction_items", staged["shop_transaction_items"]),
-        [("transaction_id", accepted_transaction_ids), ("product_id", accepted_product_ids)],
+    items = keep(
+        "shop_transaction_items",
+        _flag_orphans(
+            _stage_to_key_check("shop_transaction_items", staged["shop_transaction_items"]),
+            [("transaction_id", accepted_transaction_ids), ("product_id", accepted_product_ids)],
+        ),
     )
     return {
         "shop_customers": customers,

@@ -15,12 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import aggregates, cleanse, contacts, history, quality, totals, warehouse
+from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
 from tillroll.plans import dashboard, incremental, monitoring, pipeline, reports
 from tillroll.session import new_run_dir
-from tillroll.sources.feeds import read_feed, read_feeds
+from tillroll.sources.feeds import Feeds, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
 
 RUN_AT = dt.datetime(2025, 1, 1)
@@ -522,3 +522,29 @@ def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -
                 production.customers.select("customer_id"), production.products, stop,
             )
     return incremental.stored_fact(spark, state_root)
+
+
+# --- synthetic data ------------------------------------------------------------------
+
+
+def generate_synthetic_store(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Generate a store the size of the given feeds, write it, and return its manifest.
+
+    Sizes are the given feeds' distinct customer, product and order ids, so the
+    generated set grows with them. The manifest (row counts, order date range,
+    orphans, constraint violations, integrity score) shows the invariants hold.
+    """
+    feeds = read_feeds(spark, data_dir)
+    per_table = (
+        feeds.customers.agg(F.lit("c").alias("t"), F.count_distinct("customer_id").alias("n"))
+        .unionByName(feeds.products.agg(F.lit("p").alias("t"), F.count_distinct("product_id").alias("n")))
+        .unionByName(feeds.transactions.agg(F.lit("o").alias("t"), F.count_distinct("transaction_id").alias("n")))
+    )
+    counts = {r["t"]: int(r["n"]) for r in per_table.collect()}
+    size = generate.StoreSize(counts["c"], counts["p"], counts["o"])
+    store = generate.generate_store(spark, size, seed)
+    out = new_run_dir(spark, "synthetic_store")
+    for name, df in store.by_name().items():
+        write_table(df, os.path.join(out, name))
+    written = Feeds(*(spark.read.parquet(os.path.join(out, n)) for n in store.by_name()))
+    return quality.dataset_manifest(written)

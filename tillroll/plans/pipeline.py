@@ -13,11 +13,11 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates, quality
-from tillroll.operators.cleanse import Production, build_production, production_counts, quarantine_rows
+from tillroll.operators.cleanse import Production, build_production, labelled_rows, production_counts, quarantine_rows
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
 from tillroll.plans import reports
 from tillroll.schemas import CORE_FEEDS, FEED_SCHEMAS
@@ -45,9 +45,12 @@ def stage_raw_tables(
         target = os.path.join(staging_dir, name)
         try:
             source = read_feed(spark, raw_dir, name)
-            rows_read = source.count()
-            staged = source.withColumn("staged_at", F.lit(staged_at).cast("timestamp_ntz"))
+            observation = Observation(f"read_{name}")
+            staged = source.observe(observation, F.count(F.lit(1)).alias("rows")).withColumn(
+                "staged_at", F.lit(staged_at).cast("timestamp_ntz")
+            )
             write_table(staged, target)
+            rows_read = int(observation.get["rows"])
             rows_stored = spark.read.parquet(target).count()
             status = "success" if rows_read == rows_stored else "failed"
         except Exception:
@@ -76,15 +79,26 @@ def clean_to_production(
 ) -> DataFrame:
     """Write the four production tables and the quarantine; return counts per outcome.
 
-    Production rows get ``created_at`` and ``updated_at``. The quarantine holds
-    (table_name, record_id, reason). The output folder must differ from the
-    input's; accepted plus rejected rows equal the collapsed input.
+    Each table's collapsed rows are labelled once and written (parents first,
+    so children check references against the stored parents); the production
+    table (accepted rows with ``created_at`` and ``updated_at``) and the
+    quarantine rows (table_name, record_id, reason) are then split from what was
+    written. The output folder must differ from the input's; accepted plus
+    rejected rows equal the collapsed input.
     """
-    production = build_production(feeds)
+    labelled_dir = os.path.join(production_dir, "_labelled")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(labelled_dir, name)
+        write_table(df, path)
+        return spark.read.parquet(path)
+
+    labelled = labelled_rows(feeds, keep)
     stamp = F.lit(now).cast("timestamp_ntz")
     for name in CORE_FEEDS:
-        accepted = production.accepted(name).withColumns({"created_at": stamp, "updated_at": stamp})
-        write_table(accepted, os.path.join(production_dir, name))
+        accepted = labelled[name].where(F.col("reason").isNull()).drop("reason")
+        write_table(accepted.withColumns({"created_at": stamp, "updated_at": stamp}), os.path.join(production_dir, name))
+    production = Production(keyed={}, labelled=labelled)
     write_table(quarantine_rows(production), os.path.join(production_dir, "quarantine"))
     return production_counts(read_production_labels(spark, production_dir))
 
@@ -109,7 +123,7 @@ def read_production(spark: SparkSession, production_dir: str) -> Production:
         cols = [f.name for f in FEED_SCHEMAS[name].fields if f.name not in ("loaded_at", "batch_id")]
         accepted[name] = spark.read.parquet(os.path.join(production_dir, name)).select(*cols)
     labelled = {name: df.withColumn("reason", F.lit(None).cast("string")) for name, df in accepted.items()}
-    return Production(labelled=labelled, keyed=accepted, references_checked=True)
+    return Production(keyed=accepted, labelled=labelled, references_checked=True)
 
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_payment_method", "fact_sales")
