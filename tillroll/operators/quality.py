@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -332,15 +332,23 @@ def quality_score(feeds: Feeds) -> DataFrame:
 
 
 def data_quality_report(feeds: Feeds) -> DataFrame:
-    """One row per dimension: status, issues, and the overall score and grade."""
+    """One row per dimension: status, issues, and the overall score and grade.
+
+    The check families are computed once; the overall score is derived from
+    the five per-dimension rows with a window over those rows only.
+    """
     per_dim = check_results(feeds).groupBy("dimension").agg(F.sum("violations").cast("bigint").alias("issues"))
-    score = quality_score(feeds).select("quality_score", "grade")
-    return _one_row_join(per_dim, score).select(
+    rows = row_counts(feeds).agg(F.sum("rows").cast("bigint").alias("total_rows"))
+    both = _one_row_join(per_dim, rows).withColumn(
+        "total_issues", F.sum("issues").over(Window.partitionBy()).cast("bigint")
+    )
+    issues, total = F.col("total_issues"), F.col("total_rows")
+    return both.select(
         "dimension",
         F.when(F.col("issues") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
         "issues",
-        "quality_score",
-        "grade",
+        _score_exact(issues, total).alias("quality_score"),
+        _grade_exact(issues, total).alias("grade"),
     ).orderBy(dimension_order())
 
 
