@@ -167,15 +167,20 @@ def filter_star_fact(
 ) -> DataFrame:
     """Fact lines passing the dashboard's global filters (None means no filter on that field).
 
-    Dates filter the ``date_key`` column directly, which prunes month
-    partitions of a stored fact. Category and region filters reduce their
+    Dates filter ``date_key`` and, on a stored fact, the ``sale_month``
+    partition column too, so only the months in range are read. Category and region filters reduce their
     dimension first and semi-join it, so the fact is never widened.
     """
     fact = star.fact
+    by_month = "sale_month" in fact.columns
     if date_from is not None:
         fact = fact.where(F.col("date_key") >= int(date_from.strftime("%Y%m%d")))
+        if by_month:
+            fact = fact.where(F.col("sale_month") >= int(date_from.strftime("%Y%m")))
     if date_to is not None:
         fact = fact.where(F.col("date_key") <= int(date_to.strftime("%Y%m%d")))
+        if by_month:
+            fact = fact.where(F.col("sale_month") <= int(date_to.strftime("%Y%m")))
     if payment_methods is not None:
         fact = fact.where(F.col("payment_method_name").isin(list(payment_methods)))
     if categories is not None:

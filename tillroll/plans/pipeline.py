@@ -135,7 +135,11 @@ def write_star(star: Star, warehouse_dir: str) -> None:
     write_table(star.products, os.path.join(warehouse_dir, "dim_products"))
     write_table(star.dates, os.path.join(warehouse_dir, "dim_date"))
     write_table(star.payment_methods, os.path.join(warehouse_dir, "dim_payment_method"))
+    # Range-partition on (month, key) before the partitioned write: each task
+    # then holds a contiguous, size-balanced slice and writes one or two month
+    # folders, instead of every task writing a small file into every month.
     fact = star.fact.withColumn("sale_month", (F.col("date_key") / 100).cast("int"))
+    fact = fact.repartitionByRange("sale_month", "sales_key")
     write_table(fact, os.path.join(warehouse_dir, "fact_sales"), partition_by=["sale_month"])
 
 
@@ -146,7 +150,7 @@ def read_star(spark: SparkSession, warehouse_dir: str) -> Star:
         return spark.read.parquet(os.path.join(warehouse_dir, name))
 
     return Star(
-        fact=t("fact_sales").select(*FACT_COLUMNS),
+        fact=t("fact_sales").select(*FACT_COLUMNS, "sale_month"),
         customers=t("dim_customers"),
         products=t("dim_products"),
         dates=t("dim_date"),
@@ -335,6 +339,8 @@ def daily_refresh_run(
 
 
 STAR_DONE = "_STAR_COMPLETE"
+# Changes whenever the stored star's layout changes, so older builds are not reused.
+STAR_LAYOUT = "fact-by-month-range-v2"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -349,7 +355,7 @@ def feeds_fingerprint(spark: SparkSession, raw_dir: str, as_of: dt.date) -> str:
 
     from tillroll.sources.feeds import feed_path
 
-    digest = hashlib.sha256(str(as_of).encode())
+    digest = hashlib.sha256(f"{STAR_LAYOUT}|{as_of}".encode())
     for name in CORE_FEEDS:
         hpath, fs = _fs(spark, feed_path(raw_dir, name))
         entries = []
