@@ -39,15 +39,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.option("quoteAll", "false").csv(path)
 
 
+# Marker the reader reports for an unquoted empty field. It must differ from the
+# empty string so that a quoted empty field reads back as empty text, not null.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV folder written by :func:`write_csv` with an explicit schema."""
+    """Read a headed CSV folder written by :func:`write_csv` with an explicit schema.
+
+    An unquoted empty field is null and a quoted empty field is the empty string.
+    """
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     for key, value in CSV_OPTIONS.items():
         if key == "emptyValue":
             reader = reader.option(key, "")
         elif value is not None:
             reader = reader.option(key, value)
-    return reader.csv(path)
+    return reader.option("nullValue", _READ_NULL).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
