@@ -13,7 +13,7 @@ ORDERED = {
     "top_products", "monthly_sales", "spending_segments", "category_performance",
     "payment_distribution", "state_performance", "customer_lifetime_value",
     "product_profitability", "weekday_sales", "discount_impact", "monthly_trend_by_name",
-    "revenue_by_product_name", "state_summary",
+    "revenue_by_product_name", "state_summary", "cohort_retention", "basket_size_profile",
 }
 
 STATEMENTS = reference_sql.statements()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
-from tillroll.plans import dashboard, incremental, monitoring, pipeline, reports
+from tillroll.plans import behaviour, dashboard, incremental, monitoring, pipeline, reports
 from tillroll.session import new_run_dir
 from tillroll.sources.feeds import Feeds, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
@@ -548,3 +548,14 @@ def generate_synthetic_store(spark: SparkSession, data_dir: str, seed: int = 42)
         write_table(df, os.path.join(out, name))
     written = Feeds(*(spark.read.parquet(os.path.join(out, n)) for n in store.by_name()))
     return quality.dataset_manifest(written)
+
+
+# --- customer behaviour ----------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.cohort_retention(star_of(spark, data_dir))
+
+
+def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.basket_size_profile(star_of(spark, data_dir))
