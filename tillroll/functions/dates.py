@@ -46,3 +46,13 @@ def day_name(d: Column) -> Column:
 def is_weekend(d: Column) -> Column:
     """Saturday or Sunday."""
     return F.weekday(d) >= 5
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` (TIMESTAMP_NTZ values) as a fraction, without zone conversion."""
+    return F.timestamp_diff("MICROSECOND", start, end) / 3.6e9

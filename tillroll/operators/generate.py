@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.dates import ntz_literal
 from tillroll.functions.money import line_total
 from tillroll.operators.warehouse import PAYMENT_METHODS
 from tillroll.sources.feeds import Feeds
@@ -181,7 +182,7 @@ def generate_store(
     loaded_at: dt.datetime = dt.datetime(2025, 1, 1),
 ) -> Feeds:
     """A related customer, product, order and line set of exactly the requested sizes."""
-    at = F.lit(loaded_at).cast("timestamp_ntz")
+    at = ntz_literal(loaded_at)
     customers = generate_customers(spark, size.customers, seed, end)
     products = generate_products(spark, size.products, seed)
     items = generate_items(spark, size.transactions, products, size.products, seed)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.dates import hours_between, ntz_literal
 from tillroll.functions.money import exact_ratio, line_total
 from tillroll.operators.cleanse import REFERENCES
 from tillroll.schemas import PRIMARY_KEYS
@@ -453,11 +454,11 @@ def dataset_manifest(feeds: Feeds) -> DataFrame:
 
 def table_freshness(feeds: Feeds, as_of: dt.datetime = dt.datetime(2025, 1, 1), max_age_hours: float = 25) -> DataFrame:
     """Feeds whose newest visible load is older than ``max_age_hours`` before ``as_of``."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     parts = []
     for name, df in feeds.by_name().items():
         newest = df.where(F.col("loaded_at") <= at).agg(F.max("loaded_at").alias("newest_load"))
-        age = (F.unix_micros(at.cast("timestamp")) - F.unix_micros(F.col("newest_load").cast("timestamp"))) / 3.6e9
+        age = hours_between(F.col("newest_load"), at)
         parts.append(
             newest.select(
                 F.lit(name).alias("table_name"),

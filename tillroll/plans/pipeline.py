@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import ntz_literal
 from tillroll.operators import aggregates, quality
 from tillroll.operators.cleanse import Production, build_production, labelled_rows, production_counts, quarantine_rows
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
@@ -47,7 +48,7 @@ def stage_raw_tables(
             source = read_feed(spark, raw_dir, name)
             observation = Observation(f"read_{name}")
             staged = source.observe(observation, F.count(F.lit(1)).alias("rows")).withColumn(
-                "staged_at", F.lit(staged_at).cast("timestamp_ntz")
+                "staged_at", ntz_literal(staged_at)
             )
             write_table(staged, target)
             rows_read = int(observation.get["rows"])
@@ -94,7 +95,7 @@ def clean_to_production(
         return spark.read.parquet(path)
 
     labelled = labelled_rows(feeds, keep)
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz_literal(now)
     for name in CORE_FEEDS:
         accepted = labelled[name].where(F.col("reason").isNull()).drop("reason")
         write_table(accepted.withColumns({"created_at": stamp, "updated_at": stamp}), os.path.join(production_dir, name))
