@@ -28,6 +28,20 @@ from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
 LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint, status string"
 
 
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 4) -> list[object]:
+    """Run independent Spark actions from driver threads; results in task order.
+
+    Spark schedules the jobs of one session side by side, so independent table
+    writes overlap instead of queueing stage after stage. The first failure is
+    raised after every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]
+
+
 def stage_raw_tables(
     spark: SparkSession,
     raw_dir: str,
@@ -41,8 +55,8 @@ def stage_raw_tables(
     reported as failed and does not stop the others. Returns the load report,
     which is also written as JSON under ``staging_dir/_load_report``.
     """
-    report = []
-    for name in CORE_FEEDS:
+
+    def stage(name: str) -> tuple[str, int, int, str]:
         target = os.path.join(staging_dir, name)
         try:
             source = read_feed(spark, raw_dir, name)
@@ -53,10 +67,11 @@ def stage_raw_tables(
             write_table(staged, target)
             rows_read = int(observation.get["rows"])
             rows_stored = spark.read.parquet(target).count()
-            status = "success" if rows_read == rows_stored else "failed"
+            return name, rows_read, rows_stored, "success" if rows_read == rows_stored else "failed"
         except Exception:
-            rows_read, rows_stored, status = 0, 0, "failed"
-        report.append((name, rows_read, rows_stored, status))
+            return name, 0, 0, "failed"
+
+    report = run_concurrently([lambda n=name: stage(n) for name in CORE_FEEDS])
     df = spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
     write_json(df, os.path.join(staging_dir, "_load_report"))
     return df
@@ -96,11 +111,17 @@ def clean_to_production(
 
     labelled = labelled_rows(feeds, keep)
     stamp = ntz_literal(now)
-    for name in CORE_FEEDS:
+
+    def write_accepted(name: str) -> None:
         accepted = labelled[name].where(F.col("reason").isNull()).drop("reason")
         write_table(accepted.withColumns({"created_at": stamp, "updated_at": stamp}), os.path.join(production_dir, name))
+
     production = Production(keyed={}, labelled=labelled)
-    write_table(quarantine_rows(production), os.path.join(production_dir, "quarantine"))
+    run_concurrently(
+        [lambda n=name: write_accepted(n) for name in CORE_FEEDS]
+        + [lambda: write_table(quarantine_rows(production), os.path.join(production_dir, "quarantine"))],
+        max_workers=5,
+    )
     return production_counts(read_production_labels(spark, production_dir))
 
 
@@ -131,17 +152,22 @@ STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_payment_method"
 
 
 def write_star(star: Star, warehouse_dir: str) -> None:
-    """Write the dimensions and the fact (partitioned by sale month)."""
-    write_table(star.customers, os.path.join(warehouse_dir, "dim_customers"))
-    write_table(star.products, os.path.join(warehouse_dir, "dim_products"))
-    write_table(star.dates, os.path.join(warehouse_dir, "dim_date"))
-    write_table(star.payment_methods, os.path.join(warehouse_dir, "dim_payment_method"))
+    """Write the dimensions and the fact (partitioned by sale month), side by side."""
     # Range-partition on (month, key) before the partitioned write: each task
     # then holds a contiguous, size-balanced slice and writes one or two month
     # folders, instead of every task writing a small file into every month.
     fact = star.fact.withColumn("sale_month", (F.col("date_key") / 100).cast("int"))
     fact = fact.repartitionByRange("sale_month", "sales_key")
-    write_table(fact, os.path.join(warehouse_dir, "fact_sales"), partition_by=["sale_month"])
+    run_concurrently(
+        [
+            lambda: write_table(fact, os.path.join(warehouse_dir, "fact_sales"), partition_by=["sale_month"]),
+            lambda: write_table(star.customers, os.path.join(warehouse_dir, "dim_customers")),
+            lambda: write_table(star.products, os.path.join(warehouse_dir, "dim_products")),
+            lambda: write_table(star.dates, os.path.join(warehouse_dir, "dim_date")),
+            lambda: write_table(star.payment_methods, os.path.join(warehouse_dir, "dim_payment_method")),
+        ],
+        max_workers=5,
+    )
 
 
 def read_star(spark: SparkSession, warehouse_dir: str) -> Star:
@@ -187,10 +213,14 @@ def build_star_schema(
     if failed:
         raise RuntimeError(f"{failed} feed(s) failed to stage; see {staging}/_load_report")
     feeds = read_staged(spark, staging)
-    report = quality.data_quality_report(feeds)
-    write_json(report, os.path.join(work_dir, "quality_report"))
     production_dir = os.path.join(work_dir, "production")
-    counts = clean_to_production(spark, feeds, production_dir, now)
+    # The quality report and the production build both only read staging.
+    _, counts = run_concurrently(
+        [
+            lambda: write_json(quality.data_quality_report(feeds), os.path.join(work_dir, "quality_report")),
+            lambda: clean_to_production(spark, feeds, production_dir, now),
+        ]
+    )
     production = read_production(spark, production_dir)
     warehouse = os.path.join(work_dir, "warehouse")
     write_star(build_star(spark, production, as_of), warehouse)
