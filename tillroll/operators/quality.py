@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -71,7 +71,6 @@ DEFAULT_WEIGHTS = {
 # Grade bounds on the unrounded score: (lowest score, grade), best first.
 GRADES = [(95, "A"), (85, "B"), (75, "C"), (60, "D")]
 
-RESULT_SCHEMA = "dimension string, table_name string, rule string, violations bigint"
 
 
 def line_total_mismatch(tolerance: float = 0) -> Column:
@@ -83,9 +82,15 @@ def line_total_mismatch(tolerance: float = 0) -> Column:
     return F.abs(F.col("line_total") - expected) > F.lit(tolerance).cast(DecimalType(12, 2))
 
 
-def _scan_counts(name: str, df: DataFrame, tolerance: float) -> DataFrame:
-    """Completeness, validity and consistency counts of one table from a single aggregate."""
-    measures: list[tuple[str, str, Column]] = [
+def _table_profile(name: str, df: DataFrame, tolerance: float) -> DataFrame:
+    """Row count plus completeness, validity and consistency counts of one table, in one aggregate.
+
+    Long form (dimension, table_name, rule, violations); the row count is the
+    row with dimension ``rows``. Every use builds this same aggregate, so one
+    query computing several of them scans each table once.
+    """
+    measures: list[tuple[str, str, Column]] = [("rows", "rows", F.count(F.lit(1)))]
+    measures += [
         ("completeness", column, F.count_if(F.col(column).isNull())) for column in REQUIRED_COLUMNS[name]
     ]
     measures += [("validity", rule, F.count_if(pred())) for rule, table, pred in RANGE_RULES if table == name]
@@ -108,6 +113,11 @@ def _scan_counts(name: str, df: DataFrame, tolerance: float) -> DataFrame:
     return one_row.select(stacked)
 
 
+def _scan_counts(name: str, df: DataFrame, tolerance: float) -> DataFrame:
+    """Completeness, validity and consistency counts of one table."""
+    return _table_profile(name, df, tolerance).where(F.col("dimension") != "rows")
+
+
 def duplicate_keys(feeds: Feeds) -> DataFrame:
     """Per table, the number of key values held by two or more rows (nulls one value)."""
     parts = []
@@ -153,10 +163,12 @@ def check_results(feeds: Feeds, tolerance: float = 0) -> DataFrame:
     return reduce(DataFrame.unionByName, scans + [duplicate_keys(feeds), orphans(feeds)])
 
 
-def row_counts(feeds: Feeds) -> DataFrame:
-    """Rows of each staged table: table_name, rows."""
+def row_counts(feeds: Feeds, tolerance: float = 0) -> DataFrame:
+    """Rows of each staged table: table_name, rows (from the same aggregate as the checks)."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        _table_profile(name, df, tolerance).where(F.col("dimension") == "rows").select(
+            "table_name", F.col("violations").alias("rows")
+        )
         for name, df in feeds.by_name().items()
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -468,7 +480,3 @@ def table_freshness(feeds: Feeds, as_of: dt.datetime = dt.datetime(2025, 1, 1),
             )
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

@@ -76,14 +76,6 @@ def dim_payment_method(spark: SparkSession) -> DataFrame:
     )
 
 
-def dim_date_between(spark: SparkSession, start, end) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive (columns may be literals)."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("full_date")
-    )
-    return _calendar(days)
-
-
 def _calendar(days: DataFrame) -> DataFrame:
     d = F.col("full_date")
     return days.select(

@@ -16,11 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType, DateType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from tillroll.functions.money import line_total
 from tillroll.plans.incremental import INCREMENTAL_FACT, fact_from_matched
-from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
+from tillroll.schemas import SHOP_TRANSACTION_ITEMS
 from tillroll.streaming.deliveries import HEADER_COLUMNS, LINE_COLUMNS, DeliveryState, apply_deliveries
 
 LINE_KIND, HEADER_KIND = "line", "header"
@@ -246,6 +246,6 @@ def quality_counts(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 __all__ = [
-    "HEADER_KIND", "LINE_KIND", "SHOP_TRANSACTIONS", "daily_revenue", "deliveries_stream", "ingested_fact",
+    "HEADER_KIND", "LINE_KIND", "daily_revenue", "deliveries_stream", "ingested_fact",
     "quality_counts", "read_arrivals", "start_daily_revenue", "start_fact_ingest", "start_quality_monitor",
 ]
