@@ -90,12 +90,18 @@ def test_band_puts_a_bound_in_the_higher_band(spark):
 
 def test_contact_standardisation(spark):
     # Made-up contact values for the test.
-    rows = [("  Ana.Ray@Example.COM ", "(756) 071-1974"), ("", "  "), (None, None), ("ÉLODIE@X.TEST", "+91 98-76")]
+    rows = [
+        ("  Ana.Ray@Example.COM ", "(756) 071-1974"), ("", "  "), (None, None), ("ÉLODIE@X.TEST", "+91 98-76"),
+        ("\u00a0Wide@Space.Test\u2003", "0044"),
+    ]
     df = spark.createDataFrame(rows, "email string, phone string")
     out = df.select(standard_email(F.col("email")).alias("e"), standard_phone(F.col("phone")).alias("p"))
     again = out.select(standard_email(F.col("e")), standard_phone(F.col("p")))
     got = [tuple(r) for r in out.collect()]
-    assert got == [("ana.ray@example.com", "7560711974"), (None, None), (None, None), ("élodie@x.test", "919876")]
+    assert got == [
+        ("ana.ray@example.com", "7560711974"), (None, None), (None, None), ("élodie@x.test", "919876"),
+        ("wide@space.test", "0044"),
+    ]
     assert [tuple(r) for r in again.collect()] == got
 
 

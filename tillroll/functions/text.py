@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def standard_email(email: Column) -> Column:
     """Email trimmed of surrounding white space and lower-cased; empty becomes null.
 
-    Inner characters, spaces included, are kept. Idempotent.
+    White space is Unicode white space (no-break and wide spaces included);
+    letters are lower-cased by Unicode rules. Inner characters, spaces
+    included, are kept. Idempotent.
     """
-    trimmed = F.regexp_replace(email, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(email, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     lowered = F.lower(trimmed)
     return F.when(lowered != "", lowered)
 

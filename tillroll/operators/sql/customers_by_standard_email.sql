@@ -1,6 +1,6 @@
 -- one customer per standardised email
 WITH s AS (
-  SELECT nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS email_std, customer_id, loaded_at,
+  SELECT nullif(lower(regexp_replace(email, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS email_std, customer_id, loaded_at,
          nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_std
   FROM shop_customers
 ), k AS (SELECT * FROM s WHERE email_std IS NOT NULL)
