@@ -200,26 +200,6 @@ def clean_transaction_items(items: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _duplicated_values(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of ``key`` held by two or more rows of ``df``."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(F.col(key).alias(f"_dup_{key}"), F.lit(True).alias(f"_is_dup_{key}"))
-    )
-
-
-def _flag_duplicates(survivors: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    out = survivors
-    for key in keys:
-        dups = _duplicated_values(survivors, key)
-        out = out.join(dups, out[key] == dups[f"_dup_{key}"], "left").drop(f"_dup_{key}")
-    dup_any = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_is_dup_{k}"), F.lit(False)) for k in keys])
-    return out.withColumn("_dup", dup_any).drop(*[f"_is_dup_{k}" for k in keys])
-
-
 class Production:
     """Production view of the four feeds.
 
@@ -278,24 +258,42 @@ class Production:
         return self.accepted("shop_transaction_items")
 
 
-def single_version_rows(name: str, staged: DataFrame) -> DataFrame:
-    """Rows passing the row rules whose key (and, for customers, email) holds one distinct row.
+@dataclass(frozen=True)
+class KeyCheck:
+    """Stages 1-3 of one table, from one aggregation per unique key.
+
+    ``single`` holds the rows passing the row rules whose key (and, for
+    customers, email) holds exactly one distinct row; ``duplicated`` holds the
+    distinct surviving rows whose key or email is held by several distinct
+    rows; ``failures`` the distinct rows breaking a row rule.
+    """
 
-    Collapsing and the key check happen in one aggregation per key: the key's
-    surviving rows reduce to their smallest and largest row, and the key is
-    accepted exactly when the two are equal, i.e. its rows collapse to one. Both
-    reductions combine partially before the shuffle, so a key repeated in a
-    third of all rows still costs one small record per partition.
+    single: DataFrame
+    duplicated: DataFrame
+    failures: DataFrame
+
+
+def key_check(name: str, staged: DataFrame) -> KeyCheck:
+    """Collapse, row rules and key uniqueness of one table.
+
+    Per key, the surviving rows reduce to their smallest and largest row; the
+    key is single exactly when the two are equal, i.e. its rows collapse to one,
+    and that row is the accepted one. The reductions combine partially before
+    the shuffle, so a key repeated in a third of all rows still costs one small
+    record per partition. Only the keys that are not single (normally few) are
+    joined back to list their rows, and only rejected rows are collapsed with a
+    distinct, so accepted rows never go through a full-row shuffle.
     """
     columns = business_columns(name)
     key = PRIMARY_KEYS[name]
-    survivors = staged.where(passes_row_rules(name)).select(*columns)
+    ok = passes_row_rules(name)
+    survivors = staged.where(ok).select(*columns)
     others = [c for c in columns if c != key]
     row = F.struct(*[F.col(c) for c in others])
     per_key = survivors.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    single = per_key.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        key, *[F.col(f"_lo.{c}").alias(c) for c in others]
-    )
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    single = per_key.where(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in others])
+    duplicated = survivors.join(per_key.where(~same).select(key), key, "left_semi")
     for extra in UNIQUE_KEYS[name]:
         if extra == key:
             continue
@@ -306,19 +304,29 @@ def single_version_rows(name: str, staged: DataFrame) -> DataFrame:
             .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
             .select(extra)
         )
+        moved = single.join(shared, extra, "left_semi")
         single = single.join(shared, extra, "left_anti")
-    return single.select(*columns)
+        duplicated = duplicated.unionByName(survivors.join(shared, extra, "left_semi")).unionByName(moved)
+    return KeyCheck(
+        single=single.select(*columns),
+        duplicated=duplicated.select(*columns).distinct(),
+        failures=staged.where(~ok).select(*columns).distinct(),
+    )
+
+
+def single_version_rows(name: str, staged: DataFrame) -> DataFrame:
+    """Rows passing the row rules whose key (and, for customers, email) holds one distinct row."""
+    return key_check(name, staged).single
 
 
 def _stage_to_key_check(name: str, staged: DataFrame) -> DataFrame:
     """Stages 1-3 of one table: collapsed rows with ``reason`` row_rule / duplicate_key / null."""
-    collapsed = collapse(staged)
-    checked = collapsed.withColumn("_ok", passes_row_rules(name))
-    survivors = checked.where(F.col("_ok")).drop("_ok")
-    failures = checked.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit(ROW_RULE))
-    flagged = _flag_duplicates(survivors, UNIQUE_KEYS[name])
-    flagged = flagged.withColumn("reason", F.when(F.col("_dup"), F.lit(DUPLICATE_KEY))).drop("_dup")
-    return flagged.unionByName(failures)
+    checked = key_check(name, staged)
+    return (
+        checked.single.withColumn("reason", F.lit(None).cast("string"))
+        .unionByName(checked.duplicated.withColumn("reason", F.lit(DUPLICATE_KEY)))
+        .unionByName(checked.failures.withColumn("reason", F.lit(ROW_RULE)))
+    )
 
 
 def _flag_orphans(child: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFrame:
