@@ -90,3 +90,14 @@ def test_first_delivery_is_final(spark, sf0001):
     joined = fact.join(firsts, "item_id")
     assert joined.where(F.col("first_batch_id") != F.col("b")).count() == 0
     assert fact.where(F.col("line_total") <= Decimal("0")).count() == 0
+
+
+def test_inferred_csv_types_lose_leading_zeros_but_declared_ones_keep_them(spark):
+    # Made-up phone values for the test.
+    df = spark.createDataFrame([("0987654321", 3)], "phone string, n int")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "phones")
+    write_csv(df, path)
+    inferred = read_csv(spark, path)
+    declared = read_csv(spark, path, df.schema)
+    assert dict(inferred.dtypes)["phone"] != "string"
+    assert declared.first()["phone"] == "0987654321"

@@ -44,12 +44,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 _READ_NULL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV folder written by :func:`write_csv` with an explicit schema.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a headed CSV folder, with an explicit schema unless ``schema`` is None.
 
-    An unquoted empty field is null and a quoted empty field is the empty string.
+    An unquoted empty field is null and a quoted empty field is the empty
+    string. Without a schema the types are inferred, which costs an extra pass
+    and turns text such as phones into numbers; pass the declared schema for feeds.
     """
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    if schema is None:
+        reader = spark.read.option("inferSchema", "true")
+    else:
+        reader = spark.read.schema(schema).option("mode", "FAILFAST")
     for key, value in CSV_OPTIONS.items():
         if key == "emptyValue":
             reader = reader.option(key, "")
