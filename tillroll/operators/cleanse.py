@@ -352,36 +352,43 @@ def _flag_orphans(child: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFr
 
 def labelled_rows(
     feeds: Feeds,
-    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+    materialize: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
     """Every collapsed staged row of the four feeds with its rejection reason.
 
-    ``materialize(name, df)`` may write a table's labelled rows and return them
-    read back; tables are labelled parents first, so a child's reference check
-    then joins the stored parents instead of recomputing them.
+    ``materialize(tables)`` may store a level of labelled tables and return them
+    read back. Levels go parents first (customers and products, then orders,
+    then lines), so a child's reference check joins the stored parents instead
+    of recomputing them, and the tables of one level can be stored side by side.
     """
-    keep = materialize or (lambda name, df: df)
+    keep = materialize or (lambda tables: tables)
     staged = feeds.by_name()
-    customers = keep("shop_customers", _stage_to_key_check("shop_customers", staged["shop_customers"]))
-    products = keep("shop_products", _stage_to_key_check("shop_products", staged["shop_products"]))
+    parents = keep(
+        {
+            "shop_customers": _stage_to_key_check("shop_customers", staged["shop_customers"]),
+            "shop_products": _stage_to_key_check("shop_products", staged["shop_products"]),
+        }
+    )
+    customers, products = parents["shop_customers"], parents["shop_products"]
     accepted_customer_ids = customers.where(F.col("reason").isNull()).select("customer_id")
     accepted_product_ids = products.where(F.col("reason").isNull()).select("product_id")
-
     transactions = keep(
-        "shop_transactions",
-        _flag_orphans(
-            _stage_to_key_check("shop_transactions", staged["shop_transactions"]),
-            [("customer_id", accepted_customer_ids)],
-        ),
-    )
+        {
+            "shop_transactions": _flag_orphans(
+                _stage_to_key_check("shop_transactions", staged["shop_transactions"]),
+                [("customer_id", accepted_customer_ids)],
+            )
+        }
+    )["shop_transactions"]
     accepted_transaction_ids = transactions.where(F.col("reason").isNull()).select("transaction_id")
     items = keep(
-        "shop_transaction_items",
-        _flag_orphans(
-            _stage_to_key_check("shop_transaction_items", staged["shop_transaction_items"]),
-            [("transaction_id", accepted_transaction_ids), ("product_id", accepted_product_ids)],
-        ),
-    )
+        {
+            "shop_transaction_items": _flag_orphans(
+                _stage_to_key_check("shop_transaction_items", staged["shop_transaction_items"]),
+                [("transaction_id", accepted_transaction_ids), ("product_id", accepted_product_ids)],
+            )
+        }
+    )["shop_transaction_items"]
     return {
         "shop_customers": customers,
         "shop_products": products,

@@ -104,10 +104,10 @@ def clean_to_production(
     """
     labelled_dir = os.path.join(production_dir, "_labelled")
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(labelled_dir, name)
-        write_table(df, path)
-        return spark.read.parquet(path)
+    def keep(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        names = list(tables)
+        run_concurrently([lambda n=n: write_table(tables[n], os.path.join(labelled_dir, n)) for n in names])
+        return {n: spark.read.parquet(os.path.join(labelled_dir, n)) for n in names}
 
     labelled = labelled_rows(feeds, keep)
     stamp = ntz_literal(now)
