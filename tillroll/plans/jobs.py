@@ -485,8 +485,8 @@ def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = pipeline.materialize_star(spark, star_of(spark, data_dir))
-    return monitoring.report_revenue_reconciliation(star)
+    """All eleven revenue sources over the one stored star of ``data_dir``."""
+    return monitoring.report_revenue_reconciliation(star_of(spark, data_dir))
 
 
 def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
