@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import approx_daily_unique_customers, approx_monthly_unique_customers
 from tillroll.plans import jobs, monitoring, reports

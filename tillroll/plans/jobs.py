@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
-from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
+from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
 from tillroll.plans import behaviour, dashboard, incremental, monitoring, pipeline, reports
 from tillroll.session import new_run_dir
 from tillroll.sources.feeds import Feeds, read_feed, read_feeds
