@@ -15,7 +15,7 @@ committed run ids.
 
 State folders (each partitioned by ``run``):
 
-* ``seen_items`` - item_id and first batch of every item delivered so far;
+* ``lines`` - the first delivery of every order line (its ids are the items seen so far);
 * ``headers`` - the first delivery of every order header;
 * ``held`` - first-delivered lines still waiting for their header (replaced per run);
 * ``matched`` - lines matched with their header in that run;
@@ -29,7 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.contacts import keep_first
 from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
@@ -100,9 +100,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-SEEN_SCHEMA = StructType([StructField("item_id", StringType()), StructField("first_batch_id", LongType())])
-
-
 def _matched_schema() -> StructType:
     fields = list(SHOP_TRANSACTION_ITEMS.fields)
     for f in SHOP_TRANSACTIONS.fields:
@@ -131,25 +128,27 @@ def apply_deliveries(
     committed = state.committed_runs()
     if run in committed:
         return False
-    seen = state.read("seen_items", SEEN_SCHEMA, committed)
+    seen = state.read("lines", SHOP_TRANSACTION_ITEMS, committed).select("item_id")
     stored_headers = state.read("headers", SHOP_TRANSACTIONS, committed)
     held = state.read("held", SHOP_TRANSACTION_ITEMS, committed[-1:] if committed else [])
 
     lines = keep_first(
         new_lines.select(*LINE_COLUMNS).where(F.col("item_id").isNotNull()), ["item_id"], ["batch_id", "loaded_at"]
-    ).join(seen.select("item_id"), "item_id", "left_anti").select(*LINE_COLUMNS)
+    ).join(seen, "item_id", "left_anti").select(*LINE_COLUMNS)
     headers = keep_first(
         new_headers.select(*HEADER_COLUMNS).where(F.col("transaction_id").isNotNull()),
         ["transaction_id"],
         ["batch_id", "loaded_at"],
     ).join(stored_headers.select("transaction_id"), "transaction_id", "left_anti").select(*HEADER_COLUMNS)
 
-    state.write("seen_items", lines.select("item_id", F.col("batch_id").alias("first_batch_id")), run)
+    # This run's first deliveries are stored once and read back, so they are
+    # computed once and become the seen record of later runs.
+    state.write("lines", lines, run)
     state.write("headers", headers, run)
     this_run_headers = state.read("headers", SHOP_TRANSACTIONS, [run])
     all_headers = stored_headers.unionByName(this_run_headers)
 
-    candidates = held.unionByName(lines)
+    candidates = held.unionByName(state.read("lines", SHOP_TRANSACTION_ITEMS, [run]))
     renamed = all_headers.select("transaction_id", *[F.col(c).alias(a) for c, a in HEADER_AS.items()])
     joined = candidates.join(renamed, "transaction_id", "left")
     has_header = F.col("header_loaded_at").isNotNull()
