@@ -101,3 +101,16 @@ def test_inferred_csv_types_lose_leading_zeros_but_declared_ones_keep_them(spark
     declared = read_csv(spark, path, df.schema)
     assert dict(inferred.dtypes)["phone"] != "string"
     assert declared.first()["phone"] == "0987654321"
+
+
+def test_concurrent_jobs_return_in_order_and_raise_the_first_failure(spark):
+    import pytest
+
+    ok = pipeline.run_concurrently([lambda: spark.range(5).count(), lambda: spark.range(7).count()])
+    assert ok == [5, 7]
+
+    def fail():
+        raise ValueError("made-up failure for the test")
+
+    with pytest.raises(ValueError):
+        pipeline.run_concurrently([lambda: spark.range(3).count(), fail])
