@@ -59,3 +59,59 @@ def basket_size_profile(star: Star) -> DataFrame:
         exact_ratio("_units", "orders", precision=16).alias("avg_units"),
         exact_ratio("_value", "orders", num_scale=2, precision=22).alias("avg_order_value"),
     ).orderBy("lines_per_order")
+
+
+# RFM segments, first match, from recency and frequency scores (1-5, 5 best); otherwise "Regular".
+RFM_SEGMENTS = [
+    ("Champions", "r_score >= 4 AND f_score >= 4"),
+    ("Loyal", "f_score >= 4"),
+    ("New", "r_score >= 4 AND f_score <= 1"),
+    ("At Risk", "r_score <= 2 AND f_score >= 3"),
+    ("Lost", "r_score <= 1"),
+]
+
+
+def rfm_scores(star: Star, as_of, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer, scored 1-5, with a segment.
+
+    Recency is days from the last purchase to ``as_of``, frequency the number of
+    orders and monetary the total spend. Scores come from quintile cut points
+    computed by ``percentile_approx`` (a fixed-size sketch per metric in one
+    global aggregate), so no sort or window ever spans all customers; higher is
+    better (recent, frequent, big spenders score 5).
+    """
+    per_order = star.fact.groupBy("transaction_id", "customer_id").agg(
+        F.max("date_key").alias("date_key"), F.sum("line_total").alias("value")
+    )
+    last = F.to_date(F.max("date_key").cast("string"), "yyyyMMdd")
+    customers = per_order.groupBy("customer_id").agg(
+        F.datediff(F.lit(as_of).cast("date"), last).alias("recency_days"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("value").cast(DecimalType(22, 2)).alias("monetary"),
+    )
+    cuts = [0.2, 0.4, 0.6, 0.8]
+    bounds = customers.agg(
+        F.percentile_approx("recency_days", cuts, accuracy).alias("rc"),
+        F.percentile_approx("frequency", cuts, accuracy).alias("fc"),
+        F.percentile_approx(F.col("monetary").cast("double"), cuts, accuracy).alias("mc"),
+    )
+    # ``bounds`` is a single row of three fixed-size arrays, so broadcasting it is bounded.
+    scored = customers.withColumn("_one", F.lit(1)).join(
+        F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one"
+    ).drop("_one")
+
+    def score(col: str, cut: str, higher_is_better: bool) -> F.Column:
+        above = sum((F.col(col) > F.col(cut)[i]).cast("int") for i in range(4))
+        return (above + 1) if higher_is_better else (5 - above)
+
+    scored = scored.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        score("recency_days", "rc", False).alias("r_score"),
+        score("frequency", "fc", True).alias("f_score"),
+        F.expr("1 + " + " + ".join(f"CAST(CAST(monetary AS DOUBLE) > mc[{i}] AS INT)" for i in range(4))).alias("m_score"),
+    )
+    segment = None
+    for name, rule in RFM_SEGMENTS:
+        cond = F.expr(rule)
+        segment = F.when(cond, F.lit(name)) if segment is None else segment.when(cond, F.lit(name))
+    return scored.withColumn("rfm_segment", segment.otherwise(F.lit("Regular")))

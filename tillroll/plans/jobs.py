@@ -559,3 +559,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.basket_size_profile(star_of(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.rfm_scores(star_of(spark, data_dir), DEFAULT_AS_OF)
