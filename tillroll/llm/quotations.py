@@ -66,25 +66,23 @@ def threads(links: DataFrame) -> DataFrame:
     replies takes about log2(n) rounds.
     """
     links = stored(links, "reply-links")
-    known = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("level"))
+    level = F.lit(1).cast("long").alias("level")
+    known = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), level, F.lit(False).alias("done"))
     while True:
         further = known.select(
-            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("level").alias("more")
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("level").alias("more"), F.col("done").alias("last")
         ).hint("rebalance")
-        on = ["conv_id", "thread"]
-        step = stored(
-            known.join(further, on, "left").select(
-                "conv_id",
-                "turn",
-                F.coalesce("next", "thread").alias("thread"),
-                (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
-                F.col("next").isNotNull().alias("moved"),
-            ),
-            "reply-threads",
+        # chains that have reached their first turn leave the rounds
+        moved = known.where("not done").join(further, ["conv_id", "thread"], "left").select(
+            "conv_id",
+            "turn",
+            F.coalesce("next", "thread").alias("thread"),
+            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
+            F.coalesce("last", F.lit(True)).alias("done"),
         )
-        known = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return links.join(known, ["conv_id", "turn"])
+        known = stored(known.where("done").union(moved.select(known.columns)), "reply-threads")
+        if known.where("not done").isEmpty():
+            return links.join(known.drop("done"), ["conv_id", "turn"])
 
 
 def without_quotes(text: Column) -> Column:
