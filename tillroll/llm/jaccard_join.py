@@ -28,6 +28,8 @@ SIMILARITY_PERCENT = 80
 COUNTER_BITS = 16
 #: Members of a prefix shingle's list that later members are compared with first.
 HUBS = 4
+#: Times that sets outside a list's largest component are compared with further members of it.
+HUB_TURNS = 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -182,14 +184,12 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b", "n").agg(F.count(F.lit(1)).alias("common")).where("16 * common >= n").select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of sets in different components that can be similar by what their prefixes share.
+def _unsettled(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Lists of prefix shingles whose sets lie in several components, with their largest one.
 
-    In each shingle's list the sets outside the list's largest component are joined with
-    the others, so what is joined shrinks with what is already connected.
+    shingle, set_id, n, label (the set's component), leader, size (of the leader in the list).
     """
-    several = members.select("group_id", "set_id")
-    owned = shared.select("shingle", "group_id", "n").join(several, "group_id", "left")
+    owned = shared.select("shingle", "group_id", "n").join(members, "group_id", "left")
     owned = owned.select("shingle", "n", F.coalesce("set_id", "group_id").alias("set_id"))
     labelled = owned.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("component", "set_id")).drop("component"), "labelled")
@@ -197,12 +197,33 @@ def _open_pairs(shared: DataFrame, members: DataFrame, labels: DataFrame) -> Dat
         labelled.groupBy("shingle", "label")
         .agg(F.count(F.lit(1)).alias("size"))
         .groupBy("shingle")
-        .agg(F.max_by("label", F.struct("size", "label")).alias("leader"), F.count(F.lit(1)).alias("labels"))
+        .agg(F.max(F.struct("size", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
         .where("labels > 1")
-        .select("shingle", "leader")
+        .select("shingle", F.col("most.label").alias("leader"), F.col("most.size").alias("size"))
         .hint("rebalance")
     )
-    unsettled = stored(labelled.join(lists, "shingle"), "unsettled")
+    return stored(labelled.join(lists, "shingle"), "unsettled")
+
+
+def _further_hub_pairs(unsettled: DataFrame, turn: int) -> DataFrame:
+    """Sets outside a long list's largest component, with some of its members, others in each turn.
+
+    Which members depends on their hashes alone, so lists of the same sets choose alike.
+    """
+    long_lists = unsettled.where(F.col("size") > 2 * HUBS)
+    ordered = [F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), "set_id") for i in range(HUBS)]
+    least = [F.min(o)["set_id"] for o in ordered]
+    hubs = long_lists.where("label = leader").groupBy("shingle").agg(F.array_distinct(F.array(*least)).alias("hubs"))
+    strays = long_lists.where("label != leader").select("shingle", "n", F.col("set_id").alias("group_id"))
+    return _hub_pairs(strays.join(hubs.hint("rebalance"), "shingle"))
+
+
+def _open_pairs(unsettled: DataFrame) -> DataFrame:
+    """All pairs of sets in different components that can be similar by what their prefixes share.
+
+    In each list the sets outside its largest component are joined with the others, so
+    what is joined shrinks with what is already connected.
+    """
     a, b = unsettled.where("label != leader").alias("a"), unsettled.alias("b")
     alike = F.expr(
         "a.shingle = b.shingle and a.label != b.label and (b.label = b.leader or a.set_id < b.set_id)"
@@ -255,7 +276,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(sets.join(same_prefix.where("size > 1"), ["n", "prefix_key"]).select("group_id", "set_id"), "members")
     in_groups = members.where("group_id != set_id").select(F.col("set_id").alias("a"), F.col("group_id").alias("b"))
     links = similar_pairs(texts, sets, stored(_hub_pairs(shared).union(in_groups), "hub-pairs"))
-    open_pairs = stored(_open_pairs(shared, members, components(links)), "open-pairs")
+    unsettled = _unsettled(shared, members, components(links))
+    for turn in range(HUB_TURNS):
+        links = links.union(similar_pairs(texts, sets, stored(_further_hub_pairs(unsettled, turn), "hub-pairs")))
+        unsettled = _unsettled(shared, members, components(links))
+    open_pairs = stored(_open_pairs(unsettled), "open-pairs")
     labels = components(links.union(similar_pairs(texts, sets, open_pairs)))
 
     labelled = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
