@@ -28,9 +28,8 @@ def merge_results(merges: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
     Only then does applying the lowest rank first, wherever it occurs, give the same
     tokens as applying the rules in turn, on which the lookahead bound rests.
     """
-    built: dict[str, int] = {}
+    built = {left + right: rank for rank, (left, right) in enumerate(merges)}
     for rank, (left, right) in enumerate(merges):
-        built.setdefault(left + right, rank)
         if built[left + right] != rank or built.get(left, -1) >= rank or built.get(right, -1) >= rank:
             raise ValueError(f"merge {rank} builds {left + right!r} again or from a later token")
     return {pair: rank for rank, pair in enumerate(merges)}

@@ -244,14 +244,11 @@ def learn_rules(measured: DataFrame, labels: DataFrame, **options) -> list[Rule]
 def _edges(bad: list[float], good: list[float]) -> list[float]:
     """At most ``BINS - 1`` thresholds, where bad documents leave the range of the good ones."""
     low, high = good[0], good[-1]
-    under, over, far_over = bad[0], bad[-2], bad[-1]
-    edges = {high} if high > low else set()
-    if under < low:
-        edges.add((under + low) / 2)
+    edges = {(bad[0] + low) / 2} if bad[0] < low else set()
+    # close to the good documents, since kinds of bad ones lie at different distances
+    over = next((value for value in bad[1:] if value > high), high)
     if over > high:
-        edges.add((3 * high + over) / 4)
-    if far_over > high:
-        edges.add((high + far_over) / 2)
+        edges |= {high + (over - high) * part for part in (1 / 16, 1 / 4, 1 / 2)}
     return sorted(edges)
 
 
