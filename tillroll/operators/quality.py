@@ -79,7 +79,7 @@ def line_total_mismatch(tolerance: float = 0) -> Column:
     Null (not counted) when any of the four operands is null.
     """
     expected = line_total(F.col("quantity"), F.col("unit_price"), F.col("discount_percentage"))
-    return F.abs(F.col("line_total") - expected) > F.lit(tolerance).cast(DecimalType(12, 2))
+    return F.abs(F.col("line_total") - expected) > F.lit(tolerance).cast(DecimalType(24, 8))
 
 
 def _table_profile(name: str, df: DataFrame, tolerance: float) -> DataFrame:

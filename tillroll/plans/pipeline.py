@@ -214,13 +214,9 @@ def build_star_schema(
         raise RuntimeError(f"{failed} feed(s) failed to stage; see {staging}/_load_report")
     feeds = read_staged(spark, staging)
     production_dir = os.path.join(work_dir, "production")
-    # The quality report and the production build both only read staging.
-    _, counts = run_concurrently(
-        [
-            lambda: write_json(quality.data_quality_report(feeds), os.path.join(work_dir, "quality_report")),
-            lambda: clean_to_production(spark, feeds, production_dir, now),
-        ]
-    )
+    # In order: a check that fails must leave no production tables behind.
+    write_json(quality.data_quality_report(feeds), os.path.join(work_dir, "quality_report"))
+    counts = clean_to_production(spark, feeds, production_dir, now)
     production = read_production(spark, production_dir)
     warehouse = os.path.join(work_dir, "warehouse")
     write_star(build_star(spark, production, as_of), warehouse)
@@ -251,7 +247,7 @@ def export_warehouse_csv(spark: SparkSession, star_builder: Callable[[], Star],
             "dim_products": lambda: star.products,
             "dim_date": lambda: star.dates,
             "dim_payment_method": lambda: star.payment_methods,
-            "fact_sales": lambda: star.fact,
+            "fact_sales": lambda: star.fact.select(*FACT_COLUMNS),
         }
         builders.update({name: (lambda f=f: f(star)) for name, f in AGGREGATE_TABLES.items()})
     except Exception:
