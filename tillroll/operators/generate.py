@@ -24,15 +24,17 @@ from tillroll.functions.money import line_total
 from tillroll.operators.warehouse import PAYMENT_METHODS
 from tillroll.sources.feeds import Feeds
 
-# Product categories with their sub-categories and list price range (lowest, highest).
+# Product categories with their sub-categories, as the catalogue names them.
 CATEGORIES = [
-    ("Electronics", ["Phones", "Laptops", "Tablets", "Accessories"], 500, 50000),
-    ("Clothing", ["Men", "Women", "Kids"], 200, 5000),
-    ("Home & Kitchen", ["Appliances", "Cookware", "Bedding"], 500, 15000),
-    ("Books", ["Fiction", "Non-Fiction", "Academic"], 100, 2000),
-    ("Sports", ["Equipment", "Clothing", "Accessories"], 500, 10000),
-    ("Beauty", ["Skincare", "Makeup", "Haircare"], 200, 5000),
+    ("Electronics", ["Phones", "Laptops", "Tablets", "Accessories"]),
+    ("Clothing", ["Men", "Women", "Kids"]),
+    ("Home & Kitchen", ["Appliances", "Cookware", "Bedding"]),
+    ("Books", ["Fiction", "Non-Fiction", "Academic"]),
+    ("Sports", ["Equipment", "Clothing", "Accessories"]),
+    ("Beauty", ["Skincare", "Makeup", "Haircare"]),
 ]
+# Lowest list price, and how many times it the highest is; cheap products are the commonest.
+LOWEST_PRICE, PRICE_SPAN = 120, 256
 AGE_GROUPS = ["18-25", "25-35", "35-50", "50+"]
 DISCOUNTS = [0, 5, 10, 15, 20]
 
@@ -94,12 +96,9 @@ def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
     cat = (r % len(CATEGORIES)).cast("int") + 1
     names = F.array(*[F.lit(c[0]) for c in CATEGORIES])
     subs = F.array(*[F.array(*[F.lit(s) for s in c[1]]) for c in CATEGORIES])
-    lows = F.array(*[F.lit(c[2]) for c in CATEGORIES])
-    highs = F.array(*[F.lit(c[3]) for c in CATEGORIES])
     sub_list = F.element_at(subs, cat)
     sub = F.element_at(sub_list, (_index(seed, "sub", r, F.size(sub_list)) + 1).cast("int"))
-    lo, hi = F.element_at(lows, cat), F.element_at(highs, cat)
-    price = F.round(lo + _uniform(seed, "price", r) * (hi - lo), 2).cast(DecimalType(12, 2))
+    price = F.round(LOWEST_PRICE * F.pow(F.lit(float(PRICE_SPAN)), _uniform(seed, "price", r)), 2).cast(DecimalType(12, 2))
     share = (F.lit(0.4) + F.lit(0.3) * _uniform(seed, "cost", r)).cast(DecimalType(5, 4))
     return _rows(spark, n).select(
         F.format_string("PROD%010d", r + 1).alias("product_id"),
