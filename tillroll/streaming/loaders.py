@@ -26,14 +26,15 @@ from tillroll.streaming.deliveries import HEADER_COLUMNS, LINE_COLUMNS, Delivery
 LINE_KIND, HEADER_KIND = "line", "header"
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of Parquet files landing under ``folder`` (any depth), oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of Parquet files landing under ``folder`` (any depth).
+
+    A micro-batch takes all files that are new, or the ``files_per_batch`` oldest of them.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def deliveries_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
