@@ -8,13 +8,13 @@ An id of the shape ``PREFIX`` + digits maps to ``width * 10**W + number``
 (``W`` the widest digit count supported), so ids differing only in zero
 padding stay apart and the mapping is collision-free at any volume. A version
 date is packed into the low 16 bits. Any other id falls back to a 62-bit hash
-in the negative range, disjoint from the numeric range; the uniqueness check
-of the dimension covers that fallback.
+in the negative range, disjoint from the numeric range. Two hashes may be
+equal, so builds call :func:`require_unique_keys` on what they wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DATE_BITS = 16
@@ -57,3 +57,14 @@ def id_key(natural_id: Column | str, prefix: str, *, version_date: Column | str
         hashed_parts.append(version_date)
     fallback = -(F.pmod(F.xxhash64(*hashed_parts), F.lit(1 << 62))) - F.lit(1)
     return F.when(natural_id.rlike(pattern), number).otherwise(fallback).cast("bigint")
+
+
+def require_unique_keys(rows: DataFrame, key: str) -> None:
+    """Raise ``ValueError`` where two rows share a hashed key.
+
+    Only hashed keys are negative and only they can be equal, so the filter
+    prunes a stored table whose ids all have the usual shape to nothing.
+    """
+    clash = rows.where(F.col(key) < 0).groupBy(key).count().where("count > 1").select(key).first()
+    if clash is not None:
+        raise ValueError(f"{key} {clash[0]} stands for several ids")

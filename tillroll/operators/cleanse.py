@@ -147,6 +147,16 @@ def rule_violations(table: str, df_columns: list[str] | None = None) -> Column:
     return F.array_compact(F.array(*flags))
 
 
+def row_rule_sql(table: str, rename: dict[str, str] | None = None) -> str:
+    """The production rules of a table as one SQL predicate."""
+    rules = ROW_RULES[table]
+    name = (rename or {}).get
+    conds = [f"{name(c, c)} IS NOT NULL" for c in rules.required]
+    conds += [f"coalesce({CHECK_SQL[check](name(c, c))}, true)" for c, check in rules.checks.items()]
+    conds += [f"coalesce(length({name(c, c)}) <= {n}, true)" for c, n in rules.lengths.items()]
+    return " AND ".join(conds)
+
+
 def passes_row_rules(table: str, rename: dict[str, str] | None = None) -> Column:
     """True when a row breaks no production rule (same rules as :func:`rule_violations`).
 
@@ -154,12 +164,7 @@ def passes_row_rules(table: str, rename: dict[str, str] | None = None) -> Column
     Emitted as one SQL predicate so that Parquet scans receive the not-null
     parts as pushed filters.
     """
-    rules = ROW_RULES[table]
-    name = (rename or {}).get
-    conds = [f"{name(c, c)} IS NOT NULL" for c in rules.required]
-    conds += [f"coalesce({CHECK_SQL[check](name(c, c))}, true)" for c, check in rules.checks.items()]
-    conds += [f"coalesce(length({name(c, c)}) <= {n}, true)" for c, n in rules.lengths.items()]
-    return F.expr(" AND ".join(conds))
+    return F.expr(row_rule_sql(table, rename))
 
 
 # ---------------------------------------------------------------------------

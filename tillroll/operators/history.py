@@ -92,21 +92,6 @@ def initial_versions(rows: DataFrame, key: str, tracked: Sequence[str], start: d
     return rows.select(key, F.lit(start).cast("date").alias("effective_date"), *tracked)
 
 
-def customer_history(
-    accepted_customers: DataFrame,
-    changes: DataFrame,
-    start: dt.date = DEFAULT_START,
-) -> DataFrame:
-    """Customer dimension history: first versions from ``start``, then the change feed."""
-    merged = merge_history(
-        initial_versions(accepted_customers, "customer_id", CUSTOMER_TRACKED, start),
-        daily_changes(changes, "customer_id", CUSTOMER_TRACKED),
-        "customer_id",
-        CUSTOMER_TRACKED,
-    )
-    return customer_dimension_rows(merged)
-
-
 def customer_dimension_rows(merged: DataFrame) -> DataFrame:
     """Versioned customer rows in dimension shape (phone is tracked but not shown)."""
     return merged.select(
@@ -117,21 +102,6 @@ def customer_dimension_rows(merged: DataFrame) -> DataFrame:
     )
 
 
-def product_history(
-    accepted_products: DataFrame,
-    changes: DataFrame,
-    start: dt.date = DEFAULT_START,
-) -> DataFrame:
-    """Product dimension history: first versions from ``start``, then the change feed."""
-    merged = merge_history(
-        initial_versions(accepted_products, "product_id", PRODUCT_TRACKED, start),
-        daily_changes(changes, "product_id", PRODUCT_TRACKED),
-        "product_id",
-        PRODUCT_TRACKED,
-    )
-    return product_dimension_rows(merged)
-
-
 def product_dimension_rows(merged: DataFrame) -> DataFrame:
     """Versioned product rows in dimension shape."""
     return merged.select(
@@ -159,10 +129,12 @@ def as_of_join(lines: DataFrame, history: DataFrame, key: str, on_date: str, pre
 
     An equi-join on the key with the validity range as a join condition: the
     versions of a key are bounded by the calendar, so each line meets few
-    candidates, and adaptive execution splits a hot key's partition of lines.
-    Exactly one version matches each line whose key has history.
+    candidates. Exactly one version matches each line whose key has history.
+    Pass a stored history that holds ``valid_from`` (:func:`with_validity_start`):
+    adaptive execution can then split a hot key's lines over several tasks, which
+    it can't while the history is still a window over the same key.
     """
-    h = with_validity_start(history, key)
+    h = history if "valid_from" in history.columns else with_validity_start(history, key)
     renamed = h.select([F.col(c).alias(f"{prefix}{c}") for c in h.columns])
     cond = (
         (lines[key] == renamed[f"{prefix}{key}"])

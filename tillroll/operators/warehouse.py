@@ -5,9 +5,10 @@ so the fact derives ``customer_key``, ``product_key`` and ``payment_method_key``
 without joining the dimensions. The fact build joins order lines to their
 header (on the unique order id) and to the product (on the unique product id,
 for its cost); both parents are deduplicated by cleansing, so neither join can
-multiply lines. A best-selling product concentrates lines on one join key;
-adaptive execution splits that partition (or broadcasts the product side when
-its measured size allows), so no task holds the hot key alone.
+multiply lines. A best-selling product concentrates lines on one join key.
+Adaptive execution splits that partition when both sides are stored tables, so
+build the fact from written production tables: a parent that is still an
+aggregation by the join key keeps the hot key in one task.
 """
 
 from __future__ import annotations
@@ -190,12 +191,17 @@ class Star:
         return self.products.where(F.col("is_current"))
 
 
-def build_star(spark: SparkSession, production: Production, as_of=DEFAULT_AS_OF) -> Star:
-    """The star schema over accepted production rows (lazy; nothing runs yet)."""
+def build_star(
+    spark: SparkSession, production: Production, as_of=DEFAULT_AS_OF, orders: DataFrame | None = None
+) -> Star:
+    """The star schema over accepted production rows (lazy; nothing runs yet).
+
+    The calendar covers the dates of ``orders``, by default the accepted ones.
+    """
     return Star(
         fact=fact_sales(production.keyed["shop_transaction_items"], production.transactions, production.products),
         customers=dim_customers(production.customers, as_of),
         products=dim_products(production.products, as_of),
-        dates=dim_date(production.transactions),
+        dates=dim_date(production.transactions if orders is None else orders),
         payment_methods=dim_payment_method(spark),
     )

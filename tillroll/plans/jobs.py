@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
@@ -29,7 +30,7 @@ RUN_AT = dt.datetime(2025, 1, 1)
 def star_of(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
     """The first-load star schema of the feeds in ``data_dir``.
 
-    Built and written once per version of the feed files, then read back, so
+    Built and written once per version of the feeds' rows, then read back, so
     reports run over the stored star instead of repeating the cleansing.
     """
     return pipeline.stored_star(spark, data_dir, as_of)
@@ -401,7 +402,8 @@ def _merged_history(
 
     The merge reads the stored dimension and writes a new folder (never the
     folder it reads). Merging the same changes into the merged history again
-    leaves it unchanged.
+    leaves it unchanged. Each version is stored with the day from which it is
+    found, ``valid_from``, for joins by date.
     """
     run = new_run_dir(spark, purpose)
     stored_path = os.path.join(run, "v0")
@@ -409,7 +411,7 @@ def _merged_history(
     stored = spark.read.parquet(stored_path)
     merged = history.merge_history(stored, history.daily_changes(changes, key, tracked), key, tracked)
     merged_path = os.path.join(run, "v1")
-    write_table(merged, merged_path)
+    write_table(history.with_validity_start(merged, key), merged_path)
     return spark.read.parquet(merged_path)
 
 
@@ -428,28 +430,33 @@ def _product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.customer_dimension_rows(_customer_history(spark, data_dir))
+    versions = history.customer_dimension_rows(_customer_history(spark, data_dir))
+    require_unique_keys(versions, "customer_key")
+    return versions
 
 
 def scd2_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.product_dimension_rows(_product_history(spark, data_dir))
+    versions = history.product_dimension_rows(_product_history(spark, data_dir))
+    require_unique_keys(versions, "product_key")
+    return versions
 
 
 def _sale_time_lines(spark: SparkSession, data_dir: str, customer_history: DataFrame) -> DataFrame:
+    """Sold lines with the customer's version on the day of the sale."""
     fact = star_of(spark, data_dir).fact.select(
         "item_id", "customer_id", "product_id", "line_total",
         F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("sale_date"),
     )
-    customers = customer_history.select("customer_id", "effective_date", "end_date", "city", "state")
-    products = _product_history(spark, data_dir).select(
-        "product_id", "effective_date", "end_date", "category", "price"
-    )
-    with_customer = history.as_of_join(fact, customers, "customer_id", "sale_date", "c_")
-    return history.as_of_join(with_customer, products, "product_id", "sale_date", "p_")
+    customers = customer_history.select("customer_id", "valid_from", "effective_date", "end_date", "city", "state")
+    return history.as_of_join(fact, customers, "customer_id", "sale_date", "c_")
 
 
 def fact_point_in_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _sale_time_lines(spark, data_dir, _customer_history(spark, data_dir))
+    products = _product_history(spark, data_dir).select(
+        "product_id", "valid_from", "effective_date", "end_date", "category", "price"
+    )
+    with_customer = _sale_time_lines(spark, data_dir, _customer_history(spark, data_dir))
+    lines = history.as_of_join(with_customer, products, "product_id", "sale_date", "p_")
     return lines.select(
         "item_id", "customer_id",
         F.col("c_effective_date").alias("customer_effective_date"),
@@ -509,6 +516,9 @@ def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -
     """
     feeds = read_feeds(spark, data_dir)
     production = build_production(feeds)
+    # Stored once: every run reads them back, and a hot product's lines can be split.
+    customer_ids = _written(spark, production.customers.select("customer_id"), "accepted_customers")
+    products = _written(spark, production.products, "accepted_products")
     bounds = feeds.items.select("batch_id").unionByName(feeds.transactions.select("batch_id")).agg(
         F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")
     ).first()
@@ -518,8 +528,7 @@ def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -
         stops = sorted({lo + (hi - lo) * k // runs for k in range(1, runs)} | {hi})
         for stop in stops:
             incremental.load_batches(
-                spark, state_root, feeds.items, feeds.transactions,
-                production.customers.select("customer_id"), production.products, stop,
+                spark, state_root, feeds.items, feeds.transactions, customer_ids, products, stop,
             )
     return incremental.stored_fact(spark, state_root)
 

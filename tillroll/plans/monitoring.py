@@ -82,9 +82,8 @@ REVENUE_SOURCES: list[tuple[str, Callable[[Star], DataFrame], str]] = [
 def report_revenue_reconciliation(star: Star) -> DataFrame:
     """Per report and aggregate: its total revenue against the fact's, and whether they agree.
 
-    Pass a stored or materialised star (see :func:`tillroll.plans.pipeline.stored_star`
-    and :func:`tillroll.plans.pipeline.materialize_star`) so the eleven sources
-    share one computation of the fact.
+    Pass a stored star (see :func:`tillroll.plans.pipeline.stored_star`) so the
+    eleven sources share one computation of the fact.
     """
     parts = [
         star.fact.agg(F.sum("line_total").cast(DecimalType(24, 2)).alias("report_revenue")).select(

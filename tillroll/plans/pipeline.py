@@ -9,23 +9,36 @@ appending to it. A stage that raises stops the run; later stages do not run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import schemas
+from tillroll.functions import dates, keys, money, text
 from tillroll.functions.dates import ntz_literal
-from tillroll.operators import aggregates, quality
-from tillroll.operators.cleanse import Production, build_production, labelled_rows, production_counts, quarantine_rows
+from tillroll.functions.keys import require_unique_keys
+from tillroll.operators import aggregates, cleanse, quality, warehouse as star_tables
+from tillroll.operators.cleanse import Production, labelled_rows, production_counts, quarantine_rows
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
 from tillroll.plans import reports
 from tillroll.schemas import CORE_FEEDS, FEED_SCHEMAS
-from tillroll.sources.feeds import Feeds, read_feed
+from tillroll.session import shared_dir
+from tillroll.sources.feeds import Feeds, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
 
-LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint, status string"
+LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint, status string, error string"
+
+
+def reason(exc: Exception) -> str:
+    """Kind and first line of an error, as reports name it."""
+    return f"{type(exc).__name__}: {exc}".splitlines()[0]
 
 
 def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 4) -> list[object]:
@@ -53,10 +66,11 @@ def stage_raw_tables(
     Every row lands unchanged (nulls, repeats and repeated keys included) with
     ``staged_at`` added; a rerun overwrites. A missing or unreadable feed is
     reported as failed and does not stop the others. Returns the load report,
-    which is also written as JSON under ``staging_dir/_load_report``.
+    which is also written, with the reason of each failure, as JSON under
+    ``staging_dir/_load_report``.
     """
 
-    def stage(name: str) -> tuple[str, int, int, str]:
+    def stage(name: str) -> tuple[str, int, int, str, str | None]:
         target = os.path.join(staging_dir, name)
         try:
             source = read_feed(spark, raw_dir, name)
@@ -67,14 +81,16 @@ def stage_raw_tables(
             write_table(staged, target)
             rows_read = int(observation.get["rows"])
             rows_stored = spark.read.parquet(target).count()
-            return name, rows_read, rows_stored, "success" if rows_read == rows_stored else "failed"
-        except Exception:
-            return name, 0, 0, "failed"
+            if rows_read != rows_stored:
+                return name, rows_read, rows_stored, "failed", "rows stored differ from rows read"
+            return name, rows_read, rows_stored, "success", None
+        except Exception as exc:
+            return name, 0, 0, "failed", reason(exc)
 
     report = run_concurrently([lambda n=name: stage(n) for name in CORE_FEEDS])
     df = spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
     write_json(df, os.path.join(staging_dir, "_load_report"))
-    return df
+    return df.drop("error")
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> Feeds:
@@ -153,11 +169,10 @@ STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_payment_method"
 
 def write_star(star: Star, warehouse_dir: str) -> None:
     """Write the dimensions and the fact (partitioned by sale month), side by side."""
-    # Range-partition on (month, key) before the partitioned write: each task
-    # then holds a contiguous, size-balanced slice and writes one or two month
-    # folders, instead of every task writing a small file into every month.
+    # Rebalancing by month before the partitioned write gives few files a month,
+    # and splits large months by their measured size.
     fact = star.fact.withColumn("sale_month", (F.col("date_key") / 100).cast("int"))
-    fact = fact.repartitionByRange("sale_month", "sales_key")
+    fact = fact.hint("rebalance", F.col("sale_month"))
     run_concurrently(
         [
             lambda: write_table(fact, os.path.join(warehouse_dir, "fact_sales"), partition_by=["sale_month"]),
@@ -219,8 +234,12 @@ def build_star_schema(
     counts = clean_to_production(spark, feeds, production_dir, now)
     production = read_production(spark, production_dir)
     warehouse = os.path.join(work_dir, "warehouse")
-    write_star(build_star(spark, production, as_of), warehouse)
-    return PipelineResult(load, spark.read.json(os.path.join(work_dir, "quality_report")), counts, read_star(spark, warehouse))
+    write_star(build_star(spark, production, as_of, orders=feeds.transactions), warehouse)
+    star = read_star(spark, warehouse)
+    require_unique_keys(star.customers, "customer_key")
+    require_unique_keys(star.products, "product_key")
+    require_unique_keys(star.fact, "sales_key")
+    return PipelineResult(load, spark.read.json(os.path.join(work_dir, "quality_report")), counts, star)
 
 
 AGGREGATE_TABLES: dict[str, Callable[[Star], DataFrame]] = {
@@ -232,12 +251,19 @@ AGGREGATE_TABLES: dict[str, Callable[[Star], DataFrame]] = {
 EXPORT_SCHEMA = "table_name string, row_count bigint, status string"
 
 
+def write_counted_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as headed CSV and return its rows, counted while they are written."""
+    observation = Observation()
+    write_csv(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return int(observation.get["rows"])
+
+
 def export_warehouse_csv(spark: SparkSession, star_builder: Callable[[], Star], out_dir: str) -> DataFrame:
     """Export the four dimensions, the fact and the three aggregates as headed CSV folders.
 
-    Each table is counted from the rows actually written (read back with its
-    schema). A table that cannot be built or written is reported as failed
-    with count 0, and the export goes on with the next table.
+    Each table is counted while it is written. A table that cannot be built or
+    written is reported as failed with count 0, and the export goes on with the
+    next table.
     """
     results = []
     try:
@@ -253,12 +279,8 @@ def export_warehouse_csv(spark: SparkSession, star_builder: Callable[[], Star],
     except Exception:
         builders = {}
     for name in list(STAR_TABLES) + list(AGGREGATE_TABLES):
-        target = os.path.join(out_dir, name)
         try:
-            df = builders[name]()
-            write_csv(df, target)
-            count = read_csv(spark, target, df.schema).count()
-            results.append((name, count, "success"))
+            results.append((name, write_counted_csv(builders[name](), os.path.join(out_dir, name)), "success"))
         except Exception:
             results.append((name, 0, "failed"))
     return spark.createDataFrame(results, EXPORT_SCHEMA)
@@ -267,23 +289,32 @@ def export_warehouse_csv(spark: SparkSession, star_builder: Callable[[], Star],
 RUN_SCHEMA = "report_name string, source_query string, row_count bigint, status string"
 
 
-def run_analytics_reports(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
+def run_analytics_reports(
+    spark: SparkSession, star: Star, out_dir: str, own_reports: dict[str, str] | None = None
+) -> DataFrame:
     """Run the ten reports over one star, each to ``out_dir/query_NN`` as headed CSV.
 
-    The star is built once by the caller and shared; a failing report is
-    recorded and the run continues with the next.
+    ``own_reports`` maps names of further reports to their SQL, which reads the
+    star's tables as the views ``fact_sales``, ``dim_customers``, ``dim_products``,
+    ``dim_date`` and ``dim_payment_method``; each goes to ``out_dir/<name>``. The
+    star is built once by the caller and shared. A failing report is recorded and
+    the run continues with the next; reasons go to ``out_dir/_run_report`` as JSON.
     """
+    runs = [(name, source, lambda f=reports.REPORT_FUNCTIONS[source]: f(star)) for name, source in reports.REPORTS]
+    if own_reports:
+        tables = (star.customers, star.products, star.dates, star.payment_methods, star.fact)
+        for view, df in zip(STAR_TABLES, tables):
+            df.createOrReplaceTempView(view)
+        runs += [(name, name, lambda text=text: spark.sql(text)) for name, text in own_reports.items()]
     results = []
-    for report_name, source in reports.REPORTS:
-        target = os.path.join(out_dir, report_name)
+    for name, source, build in runs:
         try:
-            df = reports.REPORT_FUNCTIONS[source](star)
-            write_csv(df, target)
-            count = read_csv(spark, target, df.schema).count()
-            results.append((report_name, source, count, "success"))
-        except Exception:
-            results.append((report_name, source, 0, "failed"))
-    return spark.createDataFrame(results, RUN_SCHEMA)
+            results.append((name, source, write_counted_csv(build(), os.path.join(out_dir, name)), "success", None))
+        except Exception as exc:
+            results.append((name, source, 0, "failed", reason(exc)))
+    report = spark.createDataFrame(results, f"{RUN_SCHEMA}, error string")
+    write_json(report, os.path.join(out_dir, "_run_report"))
+    return report.drop("error")
 
 
 def csv_roundtrip_load(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFrame:
@@ -301,25 +332,6 @@ def csv_roundtrip_load(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataF
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_read bigint, rows_equal boolean")
 
 
-def materialize_star(spark: SparkSession, star: Star) -> Star:
-    """The star with its fact and dimensions checkpointed (reliably, in the shared folder).
-
-    Several reports over the result share one computation of the star, and the
-    lineage back to the raw feeds is cut, so a lost executor recomputes only
-    the report, not the cleansing.
-    """
-    from tillroll.session import shared_dir
-
-    shared_dir(spark)
-    return Star(
-        fact=star.fact.checkpoint(eager=True),
-        customers=star.customers.checkpoint(eager=True),
-        products=star.products.checkpoint(eager=True),
-        dates=star.dates,
-        payment_methods=star.payment_methods,
-    )
-
-
 REFRESH_SCHEMA = "step string, status string, detail string"
 
 
@@ -338,8 +350,6 @@ def daily_refresh_run(
     per step: freshness, quality_gate, build_star_schema and
     run_analytics_reports with status 'success', 'warning', 'failed' or 'skipped'.
     """
-    from tillroll.sources.feeds import read_feeds
-
     log: list[tuple[str, str, str]] = []
     feeds = read_feeds(spark, raw_dir)
     stale = [r["table_name"] for r in quality.table_freshness(feeds, as_of, max_age_hours).collect() if r["is_stale"]]
@@ -356,7 +366,7 @@ def daily_refresh_run(
         result = build_star_schema(spark, raw_dir, os.path.join(work_dir, "build"), as_of=as_of.date())
         log.append(("build_star_schema", "success", f"{result.star.fact.count()} fact rows"))
     except Exception as exc:
-        log.append(("build_star_schema", "failed", type(exc).__name__))
+        log.append(("build_star_schema", "failed", reason(exc)))
         log.append(("run_analytics_reports", "skipped", "star not built"))
         return spark.createDataFrame(log, REFRESH_SCHEMA)
     runs = run_analytics_reports(spark, result.star, os.path.join(work_dir, "reports"))
@@ -366,57 +376,46 @@ def daily_refresh_run(
 
 
 STAR_DONE = "_STAR_COMPLETE"
-# Changes whenever the stored star's layout changes, so older builds are not reused.
-STAR_LAYOUT = "fact-by-month-range-v2"
-
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def star_version(feeds: Feeds, as_of: dt.date) -> str:
+    """Digest of what a star depends on: every row of the feeds, the rules and code, and its date.
 
-def feeds_fingerprint(spark: SparkSession, raw_dir: str, as_of: dt.date) -> str:
-    """Digest of the feed files' paths, sizes and modification times (file metadata only)."""
-    import hashlib
+    One pass over each feed reduces it to a row count and a sum of row hashes, so
+    a rewritten feed counts as changed only if its rows are, whatever its files'
+    names, sizes and times.
+    """
 
-    from tillroll.sources.feeds import feed_path
+    def summary(df: DataFrame) -> DataFrame:
+        cells = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells).cast("decimal(20,0)")))
 
-    digest = hashlib.sha256(f"{STAR_LAYOUT}|{as_of}".encode())
-    for name in CORE_FEEDS:
-        hpath, fs = _fs(spark, feed_path(raw_dir, name))
-        entries = []
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        digest.update("\n".join(sorted(entries)).encode())
-    return digest.hexdigest()[:32]
+    tables = feeds.by_name()
+    named = [summary(df).select(F.lit(name), "*") for name, df in tables.items()]
+    parts = sorted(str(tuple(row)) for row in reduce(DataFrame.union, named).collect())
+    parts += [cleanse.row_rule_sql(name) for name in tables]
+    code = (schemas, dates, keys, money, text, cleanse, star_tables, inspect.getmodule(star_version))
+    parts += [inspect.getsource(module) for module in code]
+    return hashlib.sha256("\n".join([str(as_of), *parts]).encode()).hexdigest()[:32]
 
 
 def stored_star(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
-    """The star of ``raw_dir``, built once per version of the feeds and read back afterwards.
+    """The star of ``raw_dir``, built once per :func:`star_version` and read back afterwards.
 
-    Builds are written under ``<shared folder>/tillroll/stars/<fingerprint>/<build id>``
-    and marked complete last; a reader takes any complete build of the current
-    fingerprint, so concurrent builders never see each other's partial output.
-    A change to any feed file changes the fingerprint and triggers a new build.
+    Builds go to ``<shared folder>/tillroll/stars/<version>/<build id>`` and are
+    marked complete last; a reader takes any complete build of the version, so
+    concurrent builders never see each other's partial output. Where a scheduled
+    build keeps a warehouse folder, :func:`read_star` reads it without the pass
+    over the feeds.
     """
-    import uuid
-
-    from tillroll.session import shared_dir
-    from tillroll.sources.feeds import read_feeds
-
-    root = os.path.join(shared_dir(spark), "tillroll", "stars", feeds_fingerprint(spark, raw_dir, as_of))
-    hroot, fs = _fs(spark, root)
-    if fs.exists(hroot):
-        for st in fs.listStatus(hroot):
-            build = st.getPath().toString()
-            done, _ = _fs(spark, os.path.join(build, STAR_DONE))
-            if fs.exists(done):
-                return read_star(spark, build)
+    root = os.path.join(shared_dir(spark), "tillroll", "stars", star_version(read_feeds(spark, raw_dir), as_of))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    complete = hadoop.Path(os.path.join(root, "*", STAR_DONE))
+    fs = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(complete)
+    if found:
+        return read_star(spark, os.path.join(found[0].getPath().getParent().toString(), "warehouse"))
     build = os.path.join(root, uuid.uuid4().hex)
-    write_star(build_star(spark, build_production(read_feeds(spark, raw_dir)), as_of), build)
-    done, _ = _fs(spark, os.path.join(build, STAR_DONE))
-    fs.create(done, True).close()
-    return read_star(spark, build)
+    star = build_star_schema(spark, raw_dir, build, as_of).star
+    fs.create(hadoop.Path(os.path.join(build, STAR_DONE)), True).close()
+    return star
