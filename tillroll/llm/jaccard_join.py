@@ -180,14 +180,16 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 def _hub_pairs(shared: DataFrame) -> DataFrame:
     """Groups with the hubs that they share much of their prefix with."""
-    pairs = shared.where("hubs is not null").select(F.col("group_id").alias("a"), "n", F.explode("hubs").alias("b"))
-    return pairs.groupBy("a", "b", "n").agg(F.count(F.lit(1)).alias("common")).where("16 * common >= n").select("a", "b")
+    pairs = shared.where("hubs is not null").select(F.col("group_id").alias("a"), "n", "shingles", F.explode("hubs").alias("b"))
+    return pairs.groupBy("a", "b", "n").agg(F.sum("shingles").alias("common")).where("16 * common >= n").select("a", "b")
 
 
 def _unsettled(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     """Lists of prefix shingles whose sets lie in several components, with their largest one.
 
-    shingle, set_id, n, label (the set's component), leader, size (of the leader in the list).
+    Shingles that the same sets have, as those of a common passage, make one list.
+    shingle (one of the list's), shingles (their number), set_id, n, label (the set's
+    component), leader, size (of the leader in the list).
     """
     owned = shared.select("shingle", "group_id", "n").join(members, "group_id", "left")
     owned = owned.select("shingle", "n", F.coalesce("set_id", "group_id").alias("set_id"))
@@ -195,11 +197,18 @@ def _unsettled(shared: DataFrame, members: DataFrame, labels: DataFrame) -> Data
     labelled = stored(labelled.withColumn("label", F.coalesce("component", "set_id")).drop("component"), "labelled")
     lists = (
         labelled.groupBy("shingle", "label")
-        .agg(F.count(F.lit(1)).alias("size"))
+        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("sets"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("size", "label")).alias("most"), F.count(F.lit(1)).alias("labels"))
+        .agg(
+            F.max(F.struct("size", "label")).alias("most"),
+            F.count(F.lit(1)).alias("labels"),
+            F.sum("size").alias("length"),
+            F.bit_xor("sets").alias("sets"),
+        )
         .where("labels > 1")
-        .select("shingle", F.col("most.label").alias("leader"), F.col("most.size").alias("size"))
+        .groupBy("sets", "length", "most")
+        .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("shingles"))
+        .select("shingle", "shingles", F.col("most.label").alias("leader"), F.col("most.size").alias("size"))
         .hint("rebalance")
     )
     return stored(labelled.join(lists, "shingle"), "unsettled")
@@ -214,7 +223,7 @@ def _further_hub_pairs(unsettled: DataFrame, turn: int) -> DataFrame:
     ordered = [F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), "set_id") for i in range(HUBS)]
     least = [F.min(o)["set_id"] for o in ordered]
     hubs = long_lists.where("label = leader").groupBy("shingle").agg(F.array_distinct(F.array(*least)).alias("hubs"))
-    strays = long_lists.where("label != leader").select("shingle", "n", F.col("set_id").alias("group_id"))
+    strays = long_lists.where("label != leader").select("shingle", "shingles", "n", F.col("set_id").alias("group_id"))
     return _hub_pairs(strays.join(hubs.hint("rebalance"), "shingle"))
 
 
@@ -230,8 +239,8 @@ def _open_pairs(unsettled: DataFrame) -> DataFrame:
         f" and 100 * least(a.n, b.n) >= {SIMILARITY_PERCENT} * greatest(a.n, b.n)"
     )
     ends = [F.struct(F.col(f"{side}.set_id").alias("id"), F.col(f"{side}.n").alias("n")) for side in "ab"]
-    pairs = a.join(b, alike).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    pairs = a.join(b, alike).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "a.shingles")
+    counted = pairs.groupBy("a", "b").agg(F.sum("shingles").alias("common"))
     # what follows the prefix of one of the two is all that they can share beyond it
     rest = [F.expr(f"ceil({SIMILARITY_PERCENT} * {side}.n / 100) - 1") for side in "ab"]
     possible = (100 + SIMILARITY_PERCENT) * (F.col("common") + F.greatest(*rest))
@@ -275,7 +284,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same_prefix = sets.groupBy("n", "prefix_key").agg(F.min("set_id").alias("group_id"), F.count(F.lit(1)).alias("size"))
     members = stored(sets.join(same_prefix.where("size > 1"), ["n", "prefix_key"]).select("group_id", "set_id"), "members")
     in_groups = members.where("group_id != set_id").select(F.col("set_id").alias("a"), F.col("group_id").alias("b"))
-    links = similar_pairs(texts, sets, stored(_hub_pairs(shared).union(in_groups), "hub-pairs"))
+    links = similar_pairs(texts, sets, stored(_hub_pairs(shared.withColumn("shingles", F.lit(1))).union(in_groups), "hub-pairs"))
     unsettled = _unsettled(shared, members, components(links))
     for turn in range(HUB_TURNS):
         links = links.union(similar_pairs(texts, sets, stored(_further_hub_pairs(unsettled, turn), "hub-pairs")))
