@@ -1,8 +1,10 @@
 """Deduplication against brute force on small and odd rows."""
 
+import random
 import re
 from collections import Counter
 
+from tests.llm.conftest import prose
 from tillroll.llm import chunk_dedup, components, jaccard_join, line_dedup, passages
 
 
@@ -27,8 +29,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicates(odd_docs, odd_texts):
-    sets = [(i, shingles(t)) for i, t in odd_texts]
+def near_duplicates_by_pairs(texts):
+    """Each row's doc_id, number of shingles and component, by comparing all pairs."""
+    sets = [(i, shingles(t)) for i, t in texts]
     label = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
@@ -36,8 +39,24 @@ def test_near_duplicates(odd_docs, odd_texts):
                 old, new = label[a], label[b]
                 label = [new if own == old else own for own in label]
     least = {own: min((i for (i, _), o in zip(sets, label) if o == own and i is not None), default=None) for own in label}
-    expected = Counter((i, len(s), least[own]) for (i, s), own in zip(sets, label))
+    return Counter((i, len(s), least[own]) for (i, s), own in zip(sets, label))
+
+
+def test_near_duplicates(odd_docs, odd_texts):
     rows = jaccard_join.near_duplicates(odd_docs).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in rows) == near_duplicates_by_pairs(odd_texts)
+
+
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
+    rng, texts = random.Random(5), []
+    for i in range(300):
+        words = prose(9, 150).split()
+        for place in rng.sample(range(150), rng.randint(1, 5)):
+            words[place] = f"edit{rng.random()}"
+        texts.append((i, " ".join(words)))
+    expected = near_duplicates_by_pairs(texts)
+    assert 20 < len({component for _, _, component in expected}) < 280
+    rows = jaccard_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in rows) == expected
 
 

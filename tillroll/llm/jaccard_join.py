@@ -6,7 +6,8 @@ same size and prefix form one group, and groups are joined before their members
 compared. Frequent shingles come last in the order, and so seldom lie in a prefix.
 
 Large groups of near copies never become all their pairs: each set is first compared
-with a few hubs of its prefix, and then only sets that aren't connected yet are.
+with a few hubs of its prefix, and then only sets that aren't connected yet are. Of
+those, a sketch of fixed size tells most pairs apart without reading their sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ COUNTER_BITS = 16
 HUBS = 4
 #: Times that sets outside a list's largest component are compared with further members of it.
 HUB_TURNS = 2
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -74,16 +77,27 @@ def prefix_length(n: int) -> int:
     return n - -(-SIMILARITY_PERCENT * n // 100) + 1
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the shingles that fall on each bit are odd in number.
+
+    Bits in which two sketches differ are at most the shingles that only one set has.
+    """
+    bits = SKETCH_WORDS * 64
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, n, set_id (a hash of the whole set, null without words), prefix."""
+    """doc_id, n, set_id (a hash of the whole set, null without words), prefix, sketch."""
 
     def task(batches):
         for batch in batches:
-            sizes, ids, prefixes = [], [], []
+            sizes, ids, prefixes, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 n = len(shingles)
                 sizes.append(n)
                 ids.append(_set_id(shingles))
+                sketches.append(_sketch(shingles))
                 order = np.lexsort((shingles, frequencies[_counters(shingles)]))
                 prefixes.append(shingles[order[: prefix_length(n)]] if n else shingles)
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -94,11 +108,12 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "set_id", "prefix"],
+                ["doc_id", "n", "set_id", "prefix", "sketch"],
             )
 
-    return map_batches(docs, task, "doc_id long, n long, set_id long, prefix array<long>")
+    return map_batches(docs, task, "doc_id long, n long, set_id long, prefix array<long>, sketch array<long>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,16 +242,20 @@ def _further_hub_pairs(unsettled: DataFrame, turn: int) -> DataFrame:
     return _hub_pairs(strays.join(hubs.hint("rebalance"), "shingle"))
 
 
-def _open_pairs(unsettled: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that can be similar by what their prefixes share.
+def _open_pairs(unsettled: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of sets in different components that can be similar by their sketches and prefixes.
 
     In each list the sets outside its largest component are joined with the others, so
-    what is joined shrinks with what is already connected.
+    what is joined shrinks with what is already connected. Similar sets differ in few
+    shingles, and so in no more bits of their sketches.
     """
-    a, b = unsettled.where("label != leader").alias("a"), unsettled.alias("b")
+    sketched = stored(unsettled.join(sketches, "set_id"), "sketched")
+    a, b = sketched.where("label != leader").alias("a"), sketched.alias("b")
+    unequal_bits = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_WORDS))
     alike = F.expr(
         "a.shingle = b.shingle and a.label != b.label and (b.label = b.leader or a.set_id < b.set_id)"
         f" and 100 * least(a.n, b.n) >= {SIMILARITY_PERCENT} * greatest(a.n, b.n)"
+        f" and {100 + SIMILARITY_PERCENT} * ({unequal_bits}) <= {100 - SIMILARITY_PERCENT} * (a.n + b.n)"
     )
     ends = [F.struct(F.col(f"{side}.set_id").alias("id"), F.col(f"{side}.n").alias("n")) for side in "ab"]
     pairs = a.join(b, alike).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "a.shingles")
@@ -289,7 +308,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for turn in range(HUB_TURNS):
         links = links.union(similar_pairs(texts, sets, stored(_further_hub_pairs(unsettled, turn), "hub-pairs")))
         unsettled = _unsettled(shared, members, components(links))
-    open_pairs = stored(_open_pairs(unsettled), "open-pairs")
+    sketches = worded.groupBy("set_id").agg(F.first("sketch").alias("sketch"))
+    open_pairs = stored(_open_pairs(unsettled, sketches), "open-pairs")
     labels = components(links.union(similar_pairs(texts, sets, open_pairs)))
 
     labelled = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
