@@ -9,8 +9,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleanse import build_production, production_counts, row_rule_quarantine
-from tillroll.schemas import SHOP_CUSTOMERS, SHOP_PRODUCTS, SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
+from tillroll.operators.cleanse import (
+    build_production,
+    passes_row_rules,
+    production_counts,
+    require_row_rules,
+    row_rule_quarantine,
+)
+from tillroll.plans.pipeline import clean_to_production
+from tillroll.schemas import CORE_FEEDS, SHOP_CUSTOMERS, SHOP_PRODUCTS, SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
 from tillroll.sources.feeds import Feeds, read_feeds
 
 from .conftest import data_root
@@ -106,6 +113,15 @@ def test_accepted_rows_agree_between_both_formulations_on_built_rows(spark):
         assert accepted.exceptAll(labelled).count() == 0
 
 
+def test_broken_row_rules_can_stop_the_build(spark, tmp_path):
+    target = tmp_path / "production"
+    with pytest.raises(ValueError, match=r"shop_\w+ (not_null|check|length):\w+ \(\d+\)"):
+        clean_to_production(spark, _feeds(spark), str(target), dt.datetime(2024, 1, 1), stop_on_violation=True)
+    assert not target.exists()
+    kept = {name: df.where(passes_row_rules(name)) for name, df in _feeds(spark).by_name().items()}
+    require_row_rules(Feeds(*(kept[name] for name in CORE_FEEDS)))
+
+
 def test_quarantine_lists_all_broken_rules_in_column_order(spark):
     out = {(r["table_name"], r["record_id"]): r["reasons"] for r in row_rule_quarantine(_feeds(spark)).collect()}
     assert out[("shop_products", "PROD0000000002")] == ["check:price"]

@@ -458,6 +458,14 @@ def row_rule_quarantine(feeds: Feeds) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def require_row_rules(feeds: Feeds) -> None:
+    """Raise ``ValueError`` where rows break row rules, with the number of rows per table and rule."""
+    broken = row_rule_quarantine(feeds).select("table_name", F.explode("reasons").alias("rule"))
+    counts = broken.groupBy("table_name", "rule").count().orderBy("table_name", "rule").collect()
+    if counts:
+        raise ValueError("rows break row rules: " + ", ".join(f"{table} {rule} ({n})" for table, rule, n in counts))
+
+
 def unique_key_quarantine(feeds: Feeds) -> DataFrame:
     """Key and customer-email values held by two or more distinct collapsed rows."""
     parts = []

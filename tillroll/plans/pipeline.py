@@ -25,7 +25,7 @@ from tillroll.functions import dates, keys, money, text
 from tillroll.functions.dates import ntz_literal
 from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, quality, warehouse as star_tables
-from tillroll.operators.cleanse import Production, labelled_rows, production_counts, quarantine_rows
+from tillroll.operators.cleanse import Production, labelled_rows, production_counts, quarantine_rows, require_row_rules
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, build_star
 from tillroll.plans import reports
 from tillroll.schemas import CORE_FEEDS, FEED_SCHEMAS
@@ -108,6 +108,7 @@ def clean_to_production(
     feeds: Feeds,
     production_dir: str,
     now: dt.datetime,
+    stop_on_violation: bool = False,
 ) -> DataFrame:
     """Write the four production tables and the quarantine; return counts per outcome.
 
@@ -116,8 +117,11 @@ def clean_to_production(
     table (accepted rows with ``created_at`` and ``updated_at``) and the
     quarantine rows (table_name, record_id, reason) are then split from what was
     written. The output folder must differ from the input's; accepted plus
-    rejected rows equal the collapsed input.
+    rejected rows equal the collapsed input. With ``stop_on_violation`` a row that
+    breaks a row rule raises ``ValueError`` before anything is written.
     """
+    if stop_on_violation:
+        require_row_rules(feeds)
     labelled_dir = os.path.join(production_dir, "_labelled")
 
     def keep(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -214,12 +218,14 @@ def build_star_schema(
     work_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     now: dt.datetime | None = None,
+    stop_on_violation: bool = False,
 ) -> PipelineResult:
     """Raw feeds to the star schema in one job: stage, check, clean, model.
 
     Layers go to ``work_dir/{staging,production,warehouse}``. A stage that
     raises stops the run; a feed that failed to stage stops it too, since a
-    partial load must never produce a passing check or a star.
+    partial load must never produce a passing check or a star. With
+    ``stop_on_violation`` rows that break row rules stop it instead of being quarantined.
     """
     now = now or dt.datetime.combine(as_of, dt.time())
     staging = os.path.join(work_dir, "staging")
@@ -231,7 +237,7 @@ def build_star_schema(
     production_dir = os.path.join(work_dir, "production")
     # In order: a check that fails must leave no production tables behind.
     write_json(quality.data_quality_report(feeds), os.path.join(work_dir, "quality_report"))
-    counts = clean_to_production(spark, feeds, production_dir, now)
+    counts = clean_to_production(spark, feeds, production_dir, now, stop_on_violation)
     production = read_production(spark, production_dir)
     warehouse = os.path.join(work_dir, "warehouse")
     write_star(build_star(spark, production, as_of, orders=feeds.transactions), warehouse)
