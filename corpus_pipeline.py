@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of lines that earlier documents have."""
+    """Remove lines that earlier documents have."""
     return _with_words(without_repeated_lines(docs))
 
 

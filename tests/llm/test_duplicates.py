@@ -76,6 +76,18 @@ def test_repeated_lines_go_from_later_documents(spark, odd_docs):
     assert line_dedup.without_repeated_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_a_repeated_line_goes_whatever_stands_around_it(spark):
+    long_line, short, unspaced = "one line that others copy", "Short title", "没有空格的一行文字" * 4
+    rows = [
+        (1, f"{long_line}\n{short}\nx"), (2, long_line), (3, f"own words here\n{long_line}\nand some more"),
+        (4, f"{short}\nother text below it"), (5, unspaced), (6, unspaced), (7, f"new line of text\n{long_line}\n{short}"),
+        (None, "comes before all ids"), (8, "comes before all ids"), (9, "said twice in here\nb\nsaid twice in here"),
+    ]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    changed = {2: "", 3: "own words here\nand some more", 6: "", 7: "new line of text", 8: "", 9: "said twice in here\nb"}
+    assert {r.doc_id: r.text for r in found.collect()} == {i: changed.get(i, t) for i, t in rows}
+
+
 def test_repeated_passages(odd_docs, no_docs):
     found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(odd_docs).collect()}
     assert {(2, 1), (3, 1), (13, 1)} <= found and not {i for i, _ in found} & {4, 5, 6, 7, 8, 9, 10, 11, 14}

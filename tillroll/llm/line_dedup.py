@@ -1,9 +1,9 @@
-"""Removal of runs of lines that earlier documents already have.
+"""Removal of lines that earlier documents already have.
 
-Pairs of neighbouring lines are hashed and winnowed: of every ``WINDOW`` neighbouring
-pairs the one with the least hash is the fingerprint. A repeated run of three lines or
-more therefore always shares a fingerprint with its first occurrence, and fingerprints
-lie close enough to cover the run but for a line at either end, to which matches extend.
+Every line is hashed and compared with its first occurrence, so a repeated run is found
+from its first line to its last, whatever stands around it. Lines of a word or two, such
+as headings, say little alone: they go only together with a neighbour, and so are hashed
+in pairs.
 
 Only DataFrame functions are used. Joins move hashes; texts move once, where lines go.
 """
@@ -16,89 +16,65 @@ from pyspark.sql import functions as F
 from tillroll.llm.quality_rules import with_value
 from tillroll.llm.storage import documents, stored, whole_text
 
-WINDOW = 2
+#: What a line has at least to go alone: words, or characters where a script puts no blanks.
+ALONE_WORDS = 3
+ALONE_CHARS = 20
 
 
 def _worded_lines(text: Column) -> Column:
-    """Number and hash of each line that isn't blank; blanks around a line don't count."""
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    worded = F.filter(lines, lambda x: x["line"] != "")
-    return F.transform(worded, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash")))
-
-
-def _pairs(lines: Column) -> Column:
-    """Each line with the next one: the pair's hash and place, the lines' numbers, and both neighbours."""
+    """Number and hash of each line that isn't blank, and if it may go alone; blanks around a line don't count."""
 
-    def pair(i: Column) -> Column:
-        own, following = F.get(lines, i), F.get(lines, i + 1)
-        return F.struct(
-            F.xxhash64(own["hash"], following["hash"]).alias("print"),
-            (-i).alias("place"),  # of equal hashes in a window the last one counts
-            own["at"].alias("at"),
-            following["at"].alias("next_at"),
-            F.get(lines, i - 1).alias("before"),
-            F.get(lines, i + 2).alias("after"),
-        )
-
-    return F.when(F.size(lines) < 2, F.array()).otherwise(F.transform(F.sequence(F.lit(0), F.size(lines) - 2), pair))
+    def may_go_alone(line: Column) -> Column:
+        return (F.length(line) >= ALONE_CHARS) | (F.size(F.split(line, r"\s+")) >= ALONE_WORDS)
 
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
+    worded = F.filter(lines, lambda x: x["line"] != "")
+    return F.transform(
+        worded,
+        lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"), may_go_alone(x["line"]).alias("alone")),
+    )
 
-def _repeated_here(pairs: Column) -> Column:
-    """Numbers of the lines in pairs that the same text has further up."""
-
-    def later(ordered: Column) -> Column:
-        return F.filter(ordered, lambda p, j: (j < F.size(ordered) - 1) & (F.get(ordered, j + 1)["print"] == p["print"]))
 
-    # places are negative, so in ascending order the first pair of its kind comes last
-    ordered = F.array_sort(
-        F.transform(pairs, lambda p: F.struct(*[p[c].alias(c) for c in ("print", "place", "at", "next_at")]))
+def _prints(lines: Column) -> Column:
+    """Hashes with the numbers of their lines: of lines that may go alone, and of pairs with one that may not."""
+    alone = F.transform(
+        F.filter(lines, lambda x: x["alone"]),
+        lambda x: F.struct(x["hash"].alias("print"), x["at"].alias("at"), F.lit(None).cast("int").alias("next_at")),
     )
-    return with_value(ordered, lambda o: F.flatten(F.transform(later(o), lambda p: F.array(p["at"], p["next_at"]))))
 
+    def pair(own: Column, i: Column) -> Column:
+        following = F.get(lines, i + 1)
+        both = F.struct(
+            F.xxhash64(own["hash"], following["hash"]).alias("print"), own["at"].alias("at"), following["at"].alias("next_at")
+        )
+        return F.when(~(own["alone"] & following["alone"]), both)
 
-def _fingerprints(pairs: Column) -> Column:
-    """The least pair of each window of neighbouring pairs, each once."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - (WINDOW - 1), F.lit(1)))
-    least = F.transform(starts, lambda s: F.array_min(F.slice(pairs, s, WINDOW)))
-    return F.when(F.size(pairs) == 0, F.array()).otherwise(F.array_distinct(least))
+    return F.concat(alone, F.filter(F.transform(lines, pair), lambda x: x["next_at"].isNotNull()))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash and the sorted numbers (from 0) of the lines that go, where any do.
 
-    The earliest copy of a run stays: the one in the document with the smallest id, and in
-    it the first. Runs have at least two lines.
+    The earliest copy of a line stays: the one in the document with the smallest id, and in
+    it the first. Lines of fewer than three words and 20 characters go only in runs of two
+    lines or more.
     """
     text = whole_text()
     prints = docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), with_value(_worded_lines(text), _pairs).alias("pairs")
-    ).where(F.size("pairs") > 0)
-    prints = stored(
-        prints.select("doc_id", "text_hash", _repeated_here(F.col("pairs")).alias("here"), _fingerprints(F.col("pairs")).alias("prints")),
-        "line-prints",
-    )
-    places = prints.select("doc_id", "text_hash", F.explode("prints").alias("p")).select(
-        F.col("p.print").alias("print"),
-        F.struct("doc_id", "text_hash", (-F.col("p.place")).alias("place"), "p.at", "p.next_at", "p.before", "p.after").alias("own"),
+        "doc_id", F.xxhash64(text).alias("text_hash"), with_value(_worded_lines(text), _prints).alias("prints")
+    ).where(F.size("prints") > 0)
+    places = stored(prints, "line-prints").select("doc_id", "text_hash", F.explode("prints").alias("p")).select(
+        F.col("p.print").alias("print"), F.struct("doc_id", "text_hash", "p.at").alias("own"), "p.next_at"
     )
     firsts = places.groupBy("print").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = firsts.where("n > 1").select("print", "first").hint("rebalance")
-    matches = places.join(firsts, "print").where(
-        "not (own.doc_id <=> first.doc_id and own.text_hash = first.text_hash)"
-    )
-
-    def also(side: str) -> Column:
-        return F.when(F.col(f"own.{side}.hash") == F.col(f"first.{side}.hash"), F.col(f"own.{side}.at"))
-
-    gone = matches.select(
-        "own.doc_id", "own.text_hash", F.explode(F.array("own.at", "own.next_at", also("before"), also("after"))).alias("line")
-    )
-    gone = gone.union(prints.select("doc_id", "text_hash", F.explode("here")))
+    matches = places.join(firsts, "print").where("not (own <=> first)")
+    gone = matches.select("own.doc_id", "own.text_hash", F.explode(F.array("own.at", "next_at")).alias("line"))
     return gone.where("line is not null").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated runs of lines removed from ``text``, and all other columns as they are.
+    """``docs`` with repeated lines removed from ``text``, and all other columns as they are.
 
     Documents that lose all their lines keep an empty text; those that lose none keep
     theirs unchanged, null included. Rows that repeat both doc_id and text count as one
@@ -118,5 +94,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` without repeated runs of lines: doc_id and text; see :func:`without_repeated_lines`."""
+    """``documents`` without repeated lines: doc_id and text; see :func:`without_repeated_lines`."""
     return without_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
