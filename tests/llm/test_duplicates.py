@@ -97,3 +97,20 @@ def test_repeated_passages(odd_docs, no_docs):
     whole = {r.doc_id: r.text for r in odd_docs.collect()}
     assert texts[2] == "" and texts[14] == whole[14] and 0 < len(texts[13]) < len(whole[13]) - 400
     assert passages.without_repeated_passages(no_docs).count() == 0
+
+
+def covered(found, doc_id):
+    """Numbers of the document's words that lie in repeated passages."""
+    return {i for r in found if r.doc_id == doc_id for i in range(r.start, r.end)}
+
+
+def test_passages_go_on_behind_replaced_words(spark):
+    source = prose(20, 300).split()
+    late, early = list(source), list(source)
+    late[120:135] = prose(21, 15).split()
+    early[20:35] = prose(22, 15).split()
+    texts = [(1, " ".join(source)), (2, " ".join(late)), (3, " ".join(early))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert covered(found, 2) >= {*range(120), *range(135, 300)}
+    assert covered(found, 3) >= set(range(35, 300))
+    assert all(r.end - r.start >= 40 and r.equal >= 0.8 * (r.end - r.start) for r in found)
