@@ -114,3 +114,20 @@ def test_passages_go_on_behind_replaced_words(spark):
     assert covered(found, 2) >= {*range(120), *range(135, 300)}
     assert covered(found, 3) >= set(range(35, 300))
     assert all(r.end - r.start >= 40 and r.equal >= 0.8 * (r.end - r.start) for r in found)
+
+
+def test_every_copy_of_a_passage_is_found(spark):
+    source, own = prose(30, 80), [prose(i, 60) for i in (31, 32, 33)]
+    twice = " ".join([own[0], source, own[1], source, own[2]])
+    # made-up texts that repeat a word or a phrase
+    phrase = "ten words that this text says again and again now "
+    texts = [
+        (1, source), (2, twice), (3, "is " * 54 + prose(34, 50)), (4, prose(35, 50) + " is" * 71),
+        (5, phrase * 9 + prose(36, 50)), (6, prose(37, 50) + " " + phrase * 9),
+    ]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert covered(found, 2) >= {*range(60, 140), *range(200, 280)}
+    assert len(covered(found, 4) & set(range(50, 121))) >= 54
+    # what is left of a phrase said over and over is shorter than a passage
+    assert covered(found, 6) >= set(range(50, 130))
+    assert not {r.doc_id for r in found} & {1, 3, 5}
