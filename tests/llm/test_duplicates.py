@@ -131,3 +131,13 @@ def test_every_copy_of_a_passage_is_found(spark):
     # what is left of a phrase said over and over is shorter than a passage
     assert covered(found, 6) >= set(range(50, 130))
     assert not {r.doc_id for r in found} & {1, 3, 5}
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    copied, other = prose(40, 100), prose(41, 100)
+    rows = [(1, copied), (2, copied), (2, other), (2, ""), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in jaccard_join.without_near_duplicates(docs).collect())
+    assert kept == Counter([(1, copied), (2, other), (2, ""), (2, None)])
+    left = Counter((r.doc_id, r.text) for r in passages.without_repeated_passages(docs).collect())
+    assert left == Counter([(1, copied), (2, ""), (2, other), (2, ""), (2, None)])

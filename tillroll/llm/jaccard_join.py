@@ -88,7 +88,7 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, n, set_id (a hash of the whole set, null without words), prefix, sketch."""
+    """doc_id, text_hash, n, set_id (a hash of the whole set, null without words), prefix, sketch."""
 
     def task(batches):
         for batch in batches:
@@ -105,15 +105,17 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                     pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "set_id", "prefix", "sketch"],
+                ["doc_id", "text_hash", "n", "set_id", "prefix", "sketch"],
             )
 
-    return map_batches(docs, task, "doc_id long, n long, set_id long, prefix array<long>, sketch array<long>")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return map_batches(hashed, task, "doc_id long, text_hash long, n long, set_id long, prefix array<long>, sketch array<long>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,6 +280,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing and keep their own id. Null ids count as larger than any other. One row per
     input row; other columns are ignored.
     """
+    return _labelled_rows(docs).drop("text_hash")
+
+
+def _labelled_rows(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicates` with text_hash, which tells rows apart that share an id."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     prefixes = _prefixes(texts, shingle_frequencies(texts)).withColumn("prefix_key", F.xxhash64("prefix"))
     found = stored(prefixes, "prefixes")
@@ -317,19 +324,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")).hint("rebalance")
     of_sets = stored(labelled.join(least, "label").select("set_id", "component_id"), "components")
-    return found.select("doc_id", "n", "set_id").join(of_sets, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    return found.select("doc_id", "text_hash", "n", "set_id").join(of_sets, "set_id", "left").select(
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its component, unchanged.
 
-    Rows without an id stay, and so do all rows that repeat the id that stays.
+    Rows without an id stay, and so do all rows of a component that repeat the id that
+    stays. Other texts with the id of one that goes are judged by their own component.
     """
-    found = near_duplicates(docs)
-    gone = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = _labelled_rows(docs).where("doc_id != component_id").select("doc_id", "text_hash").distinct()
+    same = (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["text_hash"])
+    return docs.join(gone, same, "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
