@@ -61,3 +61,13 @@ def test_quotations(spark):
         (1, 0): (0, 0, None, "first question\nwith detail"), (1, 1): (0, 1, 0, "an answer"), (1, 2): (2, 0, None, "unrelated"),
         (1, 3): (0, 2, 1, "thanks"), (1, 4): (4, 0, None, ""), (None, 5): (5, 0, None, ""), (2, 0): (0, 0, None, ""),
     }
+
+
+def test_deeper_quotations_link_where_outer_ones_are_unknown(spark):
+    # invented messages
+    rows = [
+        (1, 0, "first question"), (1, 1, "> first question\nan answer"), (1, 2, "> > first question\nthanks"),
+        (1, 3, "> never written\n> > an answer\n> > > first question\nso it is"), (1, 4, "> an answer\n> > first question\nyes"),
+    ]
+    links = quotations.reply_links(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.reply_to for r in links} == {1: 0, 2: 0, 3: 1, 4: 1}

@@ -3,7 +3,7 @@
 Messages of mail and forum threads repeat what they answer behind ``>`` marks. The
 marks' nesting is parsed, each quoted line is normalised, hashed and linked to the
 latest earlier message that wrote it, and a message replies to the one that most of
-its outermost quotation comes from.
+its outermost known quotation comes from.
 
 Only DataFrame functions are used.
 """
@@ -42,21 +42,23 @@ def _lines(messages: DataFrame) -> DataFrame:
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """conv_id, turn, reply_to: the message that most of a turn's outermost quotation comes from.
+    """conv_id, turn, reply_to: the message that most of a turn's outermost known quotation comes from.
 
     A quoted line belongs to the latest earlier turn of the conversation that wrote it
-    itself. Ties go to the later turn. Turns that quote nothing known have no row.
+    itself. Deeper quotations count only where no line of a shallower one is known. Ties go
+    to the later turn. Turns that quote nothing known have no row.
     """
-    lines = _lines(messages).where("level <= 1")
+    lines = _lines(messages)
     # One pass in turn order finds each quoted line's source, so a line that every
     # turn repeats costs one row per turn and never a row per pair of turns.
     earlier = (
         Window.partitionBy("conv_id", "line_hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     )
     source = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
-    linked = lines.withColumn("source", source).where("level = 1 and source is not null")
-    shares = linked.groupBy("conv_id", "turn", "source").agg(F.sum("n_chars").alias("quoted"))
-    return shares.groupBy("conv_id", "turn").agg(F.max(F.struct("quoted", "source"))["source"].alias("reply_to"))
+    linked = lines.withColumn("source", source).where("level > 0 and source is not null")
+    shares = linked.groupBy("conv_id", "turn", "level", "source").agg(F.sum("n_chars").alias("quoted"))
+    best = F.max(F.struct(-F.col("level"), "quoted", "source"))
+    return shares.groupBy("conv_id", "turn").agg(best["source"].alias("reply_to"))
 
 
 def threads(links: DataFrame) -> DataFrame:
