@@ -141,3 +141,55 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert kept == Counter([(1, copied), (2, other), (2, ""), (2, None)])
     left = Counter((r.doc_id, r.text) for r in passages.without_repeated_passages(docs).collect())
     assert left == Counter([(1, copied), (2, ""), (2, other), (2, ""), (2, None)])
+
+
+def line_runs(seed: int) -> list[tuple]:
+    """Texts of lines from a small stock, with headings and blank lines between."""
+    rng = random.Random(seed)
+    stock = [f"this is stock line {i} of many" for i in range(12)] + ["Title", "Note:", "", " - "]
+    return [(i, "\n".join(rng.choices(stock, k=rng.randint(0, 12)))) for i in range(25)]
+
+
+def test_repeated_lines_equal_plain_search(spark):
+    rows = line_runs(1)
+    lines = [(i, at, line.strip()) for i, text in rows for at, line in enumerate(text.split("\n")) if line.strip()]
+    first, gone, pairs = {}, set(), set()
+    for n, (one, two) in enumerate(zip(lines, lines[1:])):
+        if one[0] == two[0] and max(len(one[2]), len(two[2])) < 20:
+            gone |= {n, n + 1} if (one[2], two[2]) in pairs else set()
+            pairs.add((one[2], two[2]))
+    for n, (_, _, line) in enumerate(lines):
+        own = first.setdefault(line, n)
+        if own == n or len(line) < 20:
+            continue
+        gone.add(n)
+        for step in (-1, 1):
+            a, b = n + step, own + step
+            while 0 <= min(a, b) and max(a, b) < len(lines):
+                same_texts = lines[a][0] == lines[n][0] and lines[b][0] == lines[own][0]
+                if not same_texts or lines[a][2] != lines[b][2] or len(lines[a][2]) >= 20:
+                    break
+                gone.add(a)
+                a, b = a + step, b + step
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, at) for r in found for at in r.lines} == {lines[n][:2] for n in gone}
+
+
+def test_wider_windows_find_every_run_of_their_length(spark):
+    """Each repeated run loses at least its fingerprint, and what goes has an earlier copy."""
+    rows, window = line_runs(2), 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    gone = {(r.doc_id, at) for r in line_dedup.repeated_lines(docs, window, min_words=0).collect() for at in r.lines}
+    seen_runs, seen_lines, repeated = set(), set(), 0
+    for i, text in rows:
+        worded = [(at, line.strip()) for at, line in enumerate(text.split("\n")) if line.strip()]
+        for k in range(len(worded) - window + 1):
+            places, run = zip(*worded[k : k + window])
+            if run in seen_runs:
+                repeated += 1
+                assert any((i, at) in gone for at in places)
+            seen_runs.add(run)
+        for at, line in worded:
+            assert (i, at) not in gone or line in seen_lines
+            seen_lines.add(line)
+    assert repeated

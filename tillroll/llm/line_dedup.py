@@ -1,9 +1,12 @@
-"""Removal of lines that earlier documents already have.
+"""Removal of lines that earlier documents already have, by winnowing line hashes.
 
-Every line is hashed and compared with its first occurrence, so a repeated run is found
-from its first line to its last, whatever stands around it. Lines of a word or two, such
-as headings, say little alone: they go only together with a neighbour, and so are hashed
-in pairs.
+The smallest hash of every window of lines is a fingerprint, so two texts that share a
+window's lines share a fingerprint. Each is joined with its first place in the corpus, the
+match is extended both ways over equal lines, and the later copy of the run goes. A window
+of one line, the default, finds every repeated line.
+
+Lines of a word or two, such as headings, say little alone: they go where they extend a
+match, or in pairs, which are fingerprints of their own.
 
 Only DataFrame functions are used. Joins move hashes; texts move once, where lines go.
 """
@@ -16,16 +19,18 @@ from pyspark.sql import functions as F
 from tillroll.llm.quality_rules import with_value
 from tillroll.llm.storage import documents, stored, whole_text
 
-#: What a line has at least to go alone: words, or characters where a script puts no blanks.
+#: Lines of a window; every repeated run of as many lines has a fingerprint.
+WINDOW = 1
+#: What a line has at least to be a fingerprint: words, or characters where a script puts no blanks.
 ALONE_WORDS = 3
 ALONE_CHARS = 20
 
 
-def _worded_lines(text: Column) -> Column:
+def _worded_lines(text: Column, min_words: int, min_chars: int) -> Column:
     """Number and hash of each line that isn't blank, and if it may go alone; blanks around a line don't count."""
 
     def may_go_alone(line: Column) -> Column:
-        return (F.length(line) >= ALONE_CHARS) | (F.size(F.split(line, r"\s+")) >= ALONE_WORDS)
+        return (F.length(line) >= min_chars) | (F.size(F.split(line, r"\s+")) >= min_words)
 
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
     worded = F.filter(lines, lambda x: x["line"] != "")
@@ -35,42 +40,75 @@ def _worded_lines(text: Column) -> Column:
     )
 
 
-def _prints(lines: Column) -> Column:
-    """Hashes with the numbers of their lines: of lines that may go alone, and of pairs with one that may not."""
-    alone = F.transform(
-        F.filter(lines, lambda x: x["alone"]),
-        lambda x: F.struct(x["hash"].alias("print"), x["at"].alias("at"), F.lit(None).cast("int").alias("next_at")),
-    )
+def _fingerprints(lines: Column, window: int) -> Column:
+    """The window minima, and pairs of short lines, with the lines around them, nearest first.
+
+    A minimum has the lines up to the ``window``-th other on each side: so far can a repeated
+    run go on beyond the first and last fingerprint in it.
+    """
+    numbered = F.transform(lines, lambda x, i: F.struct(x["hash"].alias("hash"), x["alone"].alias("alone"), i.alias("i")))
+
+    def minima(alone: Column) -> Column:
+        last = F.greatest(F.size(alone) - window, F.lit(0))
+
+        def is_least(x: Column, k: Column) -> Column:
+            begins = F.sequence(F.least(F.greatest(k - window + 1, F.lit(0)), last), F.least(k, last))
+            return F.exists(begins, lambda j: F.array_min(F.slice(alone["hash"], j + 1, window)) == x["hash"])
 
-    def pair(own: Column, i: Column) -> Column:
+        def with_context(x: Column, k: Column) -> Column:
+            begin = F.when(k >= window, F.get(alone["i"], k - window) + 1).otherwise(0)
+            end = F.coalesce(F.get(alone["i"], k + window), F.size(lines))
+            fingerprint = F.struct(
+                x["hash"].alias("print"),
+                F.get(lines["at"], x["i"]).alias("at"),
+                F.reverse(F.slice(lines, begin + 1, x["i"] - begin)).alias("before"),
+                F.slice(lines, x["i"] + 2, end - x["i"] - 1).alias("after"),
+            )
+            return fingerprint if window == 1 else F.when(is_least(x, k), fingerprint)
+
+        return F.filter(F.transform(alone, with_context), lambda x: x.isNotNull())
+
+    def pair(x: Column, i: Column) -> Column:
         following = F.get(lines, i + 1)
         both = F.struct(
-            F.xxhash64(own["hash"], following["hash"]).alias("print"), own["at"].alias("at"), following["at"].alias("next_at")
+            F.xxhash64(x["hash"], following["hash"]).alias("print"), x["at"].alias("at"),
+            F.slice(lines, 1, 0).alias("before"), F.array(following).alias("after"),
         )
-        return F.when(~(own["alone"] & following["alone"]), both)
+        return F.when(~x["alone"] & ~following["alone"], both)
+
+    pairs = F.filter(F.transform(lines, pair), lambda x: x.isNotNull())
+    return F.concat(with_value(F.filter(numbered, lambda x: x["alone"]), minima), pairs)
 
-    return F.concat(alone, F.filter(F.transform(lines, pair), lambda x: x["next_at"].isNotNull()))
 
+def _extension(side: str) -> Column:
+    """Numbers of the lines on one side of a match that both texts have."""
+    own, first = F.col(side), F.col(f"first.{side}")
+    equal = F.zip_with(own, first, lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False)))
+    differs = F.array_position(equal, False).cast("int")
+    return F.when(differs > 0, F.slice(own["at"], 1, F.greatest(differs - 1, F.lit(0)))).otherwise(own["at"])
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+
+def repeated_lines(
+    docs: DataFrame, window: int = WINDOW, min_words: int = ALONE_WORDS, min_chars: int = ALONE_CHARS
+) -> DataFrame:
     """doc_id, text_hash and the sorted numbers (from 0) of the lines that go, where any do.
 
     The earliest copy of a line stays: the one in the document with the smallest id, and in
-    it the first. Lines of fewer than three words and 20 characters go only in runs of two
-    lines or more.
+    it the first. Lines of fewer than ``min_words`` words and ``min_chars`` characters go only in
+    repeated pairs, or beside a longer line whose first place has them too; a ``min_words`` of 0
+    treats all lines alike. With a larger ``window``, repeated runs of fewer lines may stay.
     """
     text = whole_text()
-    prints = docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), with_value(_worded_lines(text), _prints).alias("prints")
-    ).where(F.size("prints") > 0)
-    places = stored(prints, "line-prints").select("doc_id", "text_hash", F.explode("prints").alias("p")).select(
-        F.col("p.print").alias("print"), F.struct("doc_id", "text_hash", "p.at").alias("own"), "p.next_at"
-    )
-    firsts = places.groupBy("print").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n"))
+    prints = with_value(_worded_lines(text, min_words, min_chars), lambda lines: _fingerprints(lines, window))
+    prints = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), prints.alias("prints")).where(F.size("prints") > 0)
+    places = stored(prints, "line-prints").select("doc_id", "text_hash", F.inline("prints"))
+    place = F.struct("doc_id", "text_hash", "at", "before", "after")
+    firsts = places.groupBy("print").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = firsts.where("n > 1").select("print", "first").hint("rebalance")
-    matches = places.join(firsts, "print").where("not (own <=> first)")
-    gone = matches.select("own.doc_id", "own.text_hash", F.explode(F.array("own.at", "next_at")).alias("line"))
-    return gone.where("line is not null").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    is_first = F.struct("doc_id", "text_hash", "at").eqNullSafe(F.struct("first.doc_id", "first.text_hash", "first.at"))
+    matches = places.join(firsts, "print").where(~is_first)
+    gone = matches.select("doc_id", "text_hash", F.explode(F.concat(F.array("at"), _extension("before"), _extension("after"))).alias("line"))
+    return gone.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
