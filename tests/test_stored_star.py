@@ -21,7 +21,7 @@ from tillroll.schemas import CORE_FEEDS
 @pytest.fixture
 def raw(sf0001, tmp_path) -> str:
     for name in CORE_FEEDS:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -30,6 +30,9 @@ def test_star_is_rebuilt_when_feeds_or_rules_change(spark, raw, monkeypatch):
     build = pipeline.build_star_schema
     monkeypatch.setattr(pipeline, "build_star_schema", lambda *args: builds.append(args) or build(*args))
     first = pipeline.stored_star(spark, raw, dt.date(2025, 2, 1))
+    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    pipeline.star_version(spark, raw, dt.date(2025, 2, 1))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(None) == jobs_so_far  # no feed is read
     assert pipeline.stored_star(spark, raw, dt.date(2025, 2, 1)).fact.count() == first.fact.count() > 0
     assert len(builds) == 1
 

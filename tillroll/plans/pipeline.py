@@ -15,7 +15,6 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star, buil
 from tillroll.plans import reports
 from tillroll.schemas import CORE_FEEDS, FEED_SCHEMAS
 from tillroll.session import shared_dir
-from tillroll.sources.feeds import Feeds, read_feed, read_feeds
+from tillroll.sources.feeds import Feeds, feed_path, file_digests, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
 
 LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint, status string, error string"
@@ -384,22 +383,13 @@ def daily_refresh_run(
 STAR_DONE = "_STAR_COMPLETE"
 
 
-def star_version(feeds: Feeds, as_of: dt.date) -> str:
-    """Digest of what a star depends on: every row of the feeds, the rules and code, and its date.
+def star_version(spark: SparkSession, raw_dir: str, as_of: dt.date) -> str:
+    """Digest of what a star depends on: the feeds' files, the rules and code, and its date.
 
-    One pass over each feed reduces it to a row count and a sum of row hashes, so
-    a rewritten feed counts as changed only if its rows are, whatever its files'
-    names, sizes and times.
+    No rows are read (see :func:`tillroll.sources.feeds.file_digests`).
     """
-
-    def summary(df: DataFrame) -> DataFrame:
-        cells = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
-        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells).cast("decimal(20,0)")))
-
-    tables = feeds.by_name()
-    named = [summary(df).select(F.lit(name), "*") for name, df in tables.items()]
-    parts = sorted(str(tuple(row)) for row in reduce(DataFrame.union, named).collect())
-    parts += [cleanse.row_rule_sql(name) for name in tables]
+    parts = [digest for name in CORE_FEEDS for digest in file_digests(spark, feed_path(raw_dir, name))]
+    parts += [cleanse.row_rule_sql(name) for name in CORE_FEEDS]
     code = (schemas, dates, keys, money, text, cleanse, star_tables, inspect.getmodule(star_version))
     parts += [inspect.getsource(module) for module in code]
     return hashlib.sha256("\n".join([str(as_of), *parts]).encode()).hexdigest()[:32]
@@ -410,11 +400,9 @@ def stored_star(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_O
 
     Builds go to ``<shared folder>/tillroll/stars/<version>/<build id>`` and are
     marked complete last; a reader takes any complete build of the version, so
-    concurrent builders never see each other's partial output. Where a scheduled
-    build keeps a warehouse folder, :func:`read_star` reads it without the pass
-    over the feeds.
+    concurrent builders never see each other's partial output.
     """
-    root = os.path.join(shared_dir(spark), "tillroll", "stars", star_version(read_feeds(spark, raw_dir), as_of))
+    root = os.path.join(shared_dir(spark), "tillroll", "stars", star_version(spark, raw_dir, as_of))
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     complete = hadoop.Path(os.path.join(root, "*", STAR_DONE))
     fs = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

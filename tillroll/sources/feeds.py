@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,39 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
+#: Bytes at the end of a file that tell its content; a Parquet footer lies there, with the sizes and extremes of all columns.
+TAIL_BYTES = 1 << 18
+
+
+def file_digests(spark: SparkSession, path: str) -> list[str]:
+    """One digest per data file under ``path``, from its name, size, time and last bytes, in name order.
+
+    A rewritten file is told apart even where its size and time stay the same. The cost
+    grows with the number of files, not with their rows.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = [], fs.listFiles(root, True)
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files.append((file.getPath(), file.getLen(), file.getModificationTime()))
+
+    def digest(file: tuple) -> str:
+        at, size, changed = file
+        content = fs.open(at)
+        try:
+            content.seek(max(0, size - TAIL_BYTES))
+            tail = jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(content)
+        finally:
+            content.close()
+        return f"{at.toString()} {size} {changed} {tail}"
+
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        return sorted(pool.map(digest, files))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The four core retail feeds as DataFrames."""
