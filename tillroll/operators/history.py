@@ -35,15 +35,20 @@ DEFAULT_START = dt.date(2023, 1, 1)
 _FAR_PAST = "0001-01-01"
 
 
-def daily_changes(changes: DataFrame, key: str, tracked: Sequence[str], at: str = "changed_at") -> DataFrame:
-    """One change record per key and calendar day: the latest of that day (exact repeats collapsed)."""
+def daily_changes(
+    changes: DataFrame, key: str, tracked: Sequence[str], at: str = "changed_at", with_time: bool = False
+) -> DataFrame:
+    """One change record per key and calendar day: the latest of that day (exact repeats collapsed).
+
+    ``with_time`` also returns when it took effect, as ``at``.
+    """
     latest = F.max(F.struct(F.col(at), *[F.col(c) for c in tracked])).alias("_last")
     return (
         changes.select(key, at, *tracked)
         .distinct()
         .groupBy(key, F.to_date(F.col(at)).alias("day"))
         .agg(latest)
-        .select(key, "day", *[F.col(f"_last.{c}").alias(c) for c in tracked])
+        .select(key, "day", *[F.col(f"_last.{c}").alias(c) for c in ([at] if with_time else []) + list(tracked)])
     )
 
 
@@ -77,6 +82,14 @@ def merge_history(
     per_day = records.groupBy(key, "day").agg(
         F.max(F.struct(F.col("_src"), *[F.col(c) for c in tracked])).alias("_r")
     ).select(key, "day", *[F.col(f"_r.{c}").alias(c) for c in tracked])
+    return replay(per_day, key, tracked)
+
+
+def replay(per_day: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Versions from the records in force, at most one per key and ``day``.
+
+    Returns (key, effective_date, end_date, is_current, tracked...).
+    """
     by_day = Window.partitionBy(key).orderBy("day")
     opened = per_day.withColumn("_opens", _attrs_differ(tracked, by_day)).where(F.col("_opens"))
     return opened.select(

@@ -19,7 +19,9 @@ from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
-from tillroll.plans import behaviour, dashboard, incremental, monitoring, pipeline, reports
+from tillroll.plans import behaviour, dashboard, incremental, monitoring, nightly, pipeline, reports
+from tillroll.plans.dimension_log import LoggedDimension, compared_versions
+from tillroll.schemas import FEED_SCHEMAS
 from tillroll.session import new_run_dir
 from tillroll.sources.feeds import Feeds, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
@@ -441,6 +443,29 @@ def scd2_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions
 
 
+def merge_second_change_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version both dimensions from the first change feeds, then merge the second delivery into them."""
+    production = build_production(read_feeds(spark, data_dir))
+    dimensions = (
+        ("customer", production.customers, history.CUSTOMER_TRACKED, "state", F.lit(None).cast("decimal(12,2)").alias("price")),
+        ("product", production.products, history.PRODUCT_TRACKED, F.lit(None).cast("string").alias("state"), "price"),
+    )
+    merged = []
+    for name, accepted, tracked, state, price in dimensions:
+        key, feed = f"{name}_id", f"{name}_changes_feed"
+        root = new_run_dir(spark, f"{name}_dimension")
+        stored = LoggedDimension(spark, root, FEED_SCHEMAS[feed], key, tracked)
+        stored.start(accepted, history.DEFAULT_START)
+        stored.merge(read_feed(spark, data_dir, feed))
+        before = stored.versions()
+        stored.merge(read_feed(spark, data_dir, f"{feed}_2"))
+        versions = compared_versions(before, stored.versions(), key, tracked)
+        merged.append(
+            versions.select(F.lit(name).alias("dimension"), F.col(key).alias("member_id"), "effective_date", "end_date", state, price, "change")
+        )
+    return merged[0].unionByName(merged[1])
+
+
 def _sale_time_lines(spark: SparkSession, data_dir: str, customer_history: DataFrame) -> DataFrame:
     """Sold lines with the customer's version on the day of the sale."""
     fact = star_of(spark, data_dir).fact.select(
@@ -509,6 +534,13 @@ def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental loading -------------------------------------------------------------
 
 
+def publish_nightly_deliveries(spark: SparkSession, data_dir: str, min_clean_pct: float = 95) -> DataFrame:
+    """Audit all delivered nights of orders and lines, publish or abort each, and return the verdicts."""
+    feeds = read_feeds(spark, data_dir).by_name()
+    store = nightly.NightlyStore(spark, new_run_dir(spark, "nightly"))
+    return store.publish({name: feeds[name] for name in nightly.TABLES}, min_clean_pct).drop("run")
+
+
 def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Load all delivered batches into the fact in ``runs`` restarts, then return the stored fact.
 

@@ -114,6 +114,9 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "shop_transaction_items": SHOP_TRANSACTION_ITEMS,
     "customer_changes_feed": CUSTOMER_CHANGES_FEED,
     "product_changes_feed": PRODUCT_CHANGES_FEED,
+    # a later delivery of each change feed
+    "customer_changes_feed_2": CUSTOMER_CHANGES_FEED,
+    "product_changes_feed_2": PRODUCT_CHANGES_FEED,
     "holidays": HOLIDAYS,
 }
 

@@ -74,3 +74,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def write_json(df: DataFrame, path: str) -> None:
     """Write a (small) report DataFrame as one JSON-lines file per partition."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))

@@ -33,6 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.contacts import keep_first
 from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
+from tillroll.sources.sinks import path_exists, write_table
 
 LINE_COLUMNS = [f.name for f in SHOP_TRANSACTION_ITEMS.fields]
 HEADER_COLUMNS = [f.name for f in SHOP_TRANSACTIONS.fields]
@@ -57,14 +58,14 @@ class DeliveryState:
     def committed_runs(self) -> list[int]:
         """Ids of committed runs (one small marker row each)."""
         commits = self.path("commits")
-        if not _exists(self.spark, commits):
+        if not path_exists(self.spark, commits):
             return []
         rows = self.spark.read.schema("run long, last_batch long").json(commits).collect()
         return sorted({int(r["run"]) for r in rows})
 
     def last_committed_batch(self) -> int | None:
         commits = self.path("commits")
-        if not _exists(self.spark, commits):
+        if not path_exists(self.spark, commits):
             return None
         row = self.spark.read.schema("run long, last_batch long").json(commits).agg(F.max("last_batch")).first()
         return None if row is None or row[0] is None else int(row[0])
@@ -73,33 +74,21 @@ class DeliveryState:
         """Rows of ``name`` from the committed runs (or the given runs), without the run column."""
         runs = self.committed_runs() if runs is None else runs
         path = self.path(name)
-        if not runs or not _exists(self.spark, path):
+        if not runs or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         full = self.spark.read.schema(_with_run(schema)).parquet(path)
         return full.where(F.col("run").isin(runs)).select(*schema.fieldNames())
 
     def write(self, name: str, df: DataFrame, run: int) -> None:
         """Write ``df`` as the ``run`` partition of ``name`` (replacing only that partition)."""
-        (
-            df.withColumn("run", F.lit(run).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run")
-            .parquet(self.path(name))
-        )
+        # the partition's own folder, so that an empty result also replaces what a stopped run left
+        write_table(df, os.path.join(self.path(name), f"run={run}"))
 
     def commit(self, run: int, last_batch: int | None) -> None:
         marker = self.spark.createDataFrame([(run, last_batch)], "run long, last_batch long")
         marker.coalesce(1).write.mode("append").json(self.path("commits"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _matched_schema() -> StructType:
     fields = list(SHOP_TRANSACTION_ITEMS.fields)
     for f in SHOP_TRANSACTIONS.fields:
