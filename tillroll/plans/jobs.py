@@ -19,7 +19,7 @@ from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
-from tillroll.plans import behaviour, dashboard, incremental, monitoring, nightly, pipeline, reports
+from tillroll.plans import behaviour, dashboard, incremental, merchandising, monitoring, nightly, pipeline, reports
 from tillroll.plans.dimension_log import LoggedDimension, compared_versions
 from tillroll.schemas import FEED_SCHEMAS
 from tillroll.session import new_run_dir
@@ -604,3 +604,25 @@ def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rfm_scores(star_of(spark, data_dir), DEFAULT_AS_OF)
+
+
+# --- merchandising ---------------------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchandising.products_bought_together(star_of(spark, data_dir))
+
+
+def stock_reorder_plan(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    products = build_production(read_feeds(spark, data_dir)).products
+    return merchandising.stock_reorder_plan(star_of(spark, data_dir), products, as_of)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 12, 4)) -> DataFrame:
+    daily = _written(spark, merchandising.daily_category_units(star_of(spark, data_dir)), "category_units")
+    return merchandising.category_demand_forecast(daily, cutoff)
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, data_dir)
+    return monitoring.monthly_revenue_restatement(star_of(spark, data_dir), feeds.transactions, feeds.items)

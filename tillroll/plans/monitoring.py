@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.dates import date_from_key
 from tillroll.functions.money import exact_ratio
 from tillroll.operators import aggregates
+from tillroll.operators.cleanse import passes_row_rules
 from tillroll.operators.contacts import keep_first
 from tillroll.operators.warehouse import Star
 from tillroll.plans import dashboard, reports
@@ -175,3 +177,34 @@ def revenue_anomaly_days(
         z_rev.alias("revenue_z"), z_orders.alias("orders_z"),
         F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
     ).orderBy("sale_date")
+
+
+def monthly_revenue_restatement(star: Star, transactions: DataFrame, items: DataFrame) -> DataFrame:
+    """How each sale month's revenue grew by the month in which its lines arrived.
+
+    A line has arrived once both its own row and its order's header are loaded, each for the
+    first time as accepted; repeated deliveries change nothing. The last row of each sale month
+    has a ``final_pct`` of 100.
+    """
+
+    def first_loads(name: str, rows: DataFrame, key: str) -> DataFrame:
+        # accepted ids have one distinct row that passes the rules
+        return rows.where(passes_row_rules(name)).groupBy(key).agg(F.min("loaded_at").alias(f"{key}_loaded_at"))
+
+    lines = (
+        star.fact.select("item_id", "transaction_id", "date_key", "line_total")
+        .join(first_loads("shop_transaction_items", items, "item_id"), "item_id")
+        .join(first_loads("shop_transactions", transactions, "transaction_id"), "transaction_id")
+    )
+    added = lines.groupBy(
+        F.trunc(date_from_key(F.col("date_key")), "month").alias("sale_month"),
+        F.trunc(F.greatest("item_id_loaded_at", "transaction_id_loaded_at").cast("date"), "month").alias("arrival_month"),
+    ).agg(F.count("*").alias("lines_added"), F.sum("line_total").cast("decimal(22,2)").alias("revenue_added"))
+    month = Window.partitionBy("sale_month")
+    growing = added.select(
+        "*",
+        F.sum("revenue_added").over(month.orderBy("arrival_month")).cast("decimal(32,2)").alias("revenue_to_date"),
+        F.sum("revenue_added").over(month).cast("decimal(32,2)").alias("revenue"),
+    )
+    final_pct = exact_ratio("revenue_to_date", "revenue", num_scale=2, den_scale=2, factor=100, precision=5)
+    return growing.withColumn("final_pct", final_pct).drop("revenue")
