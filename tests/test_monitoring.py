@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
+import os
 from decimal import Decimal
 
 import pandas as pd
 
 from tillroll.operators.aggregates import approx_daily_unique_customers, approx_monthly_unique_customers
-from tillroll.plans import jobs, monitoring, reports
+from tillroll.plans import jobs, monitoring, pipeline, reports
+from tillroll.reference_sql import _STAR
 from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
 
+from .conftest import duck
+
 
 def _within(estimate: float, exact: int) -> bool:
     return abs(estimate - exact) <= (2 if exact < 40 else 0.05 * exact)
@@ -66,10 +72,49 @@ def test_a_built_revenue_spike_is_flagged(spark):
     assert [r[0] for r in flagged] == [start + dt.timedelta(days=60)]
 
 
-def test_refresh_run_logs_every_step(spark, sf0001):
-    log = {r["step"]: r["status"] for r in jobs.daily_refresh_run(spark, sf0001).collect()}
-    assert list(log) == ["freshness", "quality_gate", "build_star_schema", "run_analytics_reports"]
-    if log["quality_gate"] == "success":
-        assert log["build_star_schema"] == "success" and log["run_analytics_reports"] == "success"
-    else:
-        assert log["build_star_schema"] == "skipped"
+def test_refresh_keeps_the_last_good_run_when_the_gate_fails(spark, sf0001, tmp_path):
+    root = str(tmp_path / "refresh")
+    steps = ["freshness", "quality_gate", "star_schema", "reports"]
+    assert pipeline.last_good_refresh(spark, root) is None
+    good = [tuple(r) for r in pipeline.daily_refresh_run(spark, sf0001, root, jobs.RUN_AT, pass_threshold=0).collect()]
+    facts = jobs.build_star_schema(spark, sf0001).count()
+    assert [r[:2] for r in good] == list(enumerate(steps, 1))
+    assert good[1][2] == "success" and good[1][3] > 0 and good[2:] == [(3, "star_schema", "success", facts), (4, "reports", "success", 10)]
+    kept = pipeline.last_good_refresh(spark, root)
+
+    bad = [tuple(r) for r in pipeline.daily_refresh_run(spark, sf0001, root, jobs.RUN_AT, pass_threshold=100).collect()]
+    assert bad[1][2:] == ("failed", good[1][3])
+    assert bad[2:] == [(3, "star_schema", "skipped", None), (4, "reports", "skipped", None)]
+    assert pipeline.last_good_refresh(spark, root) == kept
+    assert pipeline.read_star(spark, os.path.join(kept, "warehouse")).fact.count() == facts
+    reports = [json.loads(line) for path in glob.glob(f"{root}/runs/*/run_report/*.json") for line in open(path)]
+    assert len(reports) == 8 and all("alert" in r for r in reports)
+
+
+def test_a_failed_build_skips_the_reports(spark, sf0001, tmp_path, monkeypatch):
+    def fail(*args, **kwargs):
+        raise RuntimeError("no space left")
+
+    monkeypatch.setattr(pipeline, "build_star_schema", fail)
+    log = pipeline.daily_refresh_run(spark, sf0001, str(tmp_path), jobs.RUN_AT, pass_threshold=0).collect()
+    assert [tuple(r)[2:] for r in log[2:]] == [("failed", 0), ("skipped", None)]
+    assert pipeline.last_good_refresh(spark, str(tmp_path)) is None
+
+
+def test_sql_reports_go_on_after_a_failing_one(spark, sf0001):
+    rows = jobs.run_sql_reports(spark, sf0001).collect()
+    star = _STAR.read_text()
+    con = duck(sf0001)
+    brands = con.execute(f"{star} SELECT brand, CAST(sum(line_total) AS VARCHAR) FROM fact JOIN acc_products USING (product_id) GROUP BY 1").fetchall()
+    cities = con.execute(f"{star} SELECT city, CAST(count(DISTINCT customer_id) AS VARCHAR) FROM fact JOIN acc_customers USING (customer_id) GROUP BY 1").fetchall()
+    of = lambda name: sorted((tuple(r.result) for r in rows if r.report_name == name and r.status == "success"), key=str)
+    assert of("brand_revenue") == sorted(brands, key=str) and of("city_buyers") == sorted(cities, key=str)
+    (broken,) = [r for r in rows if r.report_name == "broken"]
+    assert broken.status == "failed" and broken.result is None and "no_such_column" in broken.error_message
+
+
+def test_sql_reports_with_columns_of_one_name(spark, sf0001):
+    text = "SELECT 1 AS x, CAST(0.5 AS DECIMAL(12,8)) AS X, CAST(NULL AS STRING)"
+    rows = jobs.run_sql_reports(spark, sf0001, {"twice": text}).collect()
+    assert [r.result for r in rows] == [["1", "0.50000000", None]]
+    assert jobs.run_sql_reports(spark, sf0001, {}).count() == 0

@@ -10,6 +10,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
 from tillroll.plans import behaviour, dashboard, incremental, merchandising, monitoring, nightly, pipeline, reports
 from tillroll.plans.dimension_log import LoggedDimension, compared_versions
 from tillroll.schemas import FEED_SCHEMAS
-from tillroll.session import new_run_dir
+from tillroll.session import new_run_dir, shared_dir
 from tillroll.sources.feeds import Feeds, read_feed, read_feeds
 from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
 
@@ -313,6 +314,22 @@ def run_analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_analytics_reports(spark, star, os.path.join(work, "reports"))
 
 
+#: Reports run where none are given; the second one shows how a failing report is recorded.
+SQL_REPORTS = {
+    "brand_revenue": """SELECT p.brand, SUM(f.line_total) FROM warehouse_fact_sales f
+        JOIN warehouse_dim_products p ON f.product_key = p.product_key GROUP BY p.brand""",
+    "broken": "SELECT no_such_column FROM warehouse_fact_sales",
+    "city_buyers": """SELECT c.city, COUNT(DISTINCT f.customer_key) FROM warehouse_fact_sales f
+        JOIN warehouse_dim_customers c ON f.customer_key = c.customer_key GROUP BY c.city""",
+}
+
+
+def run_sql_reports(spark: SparkSession, data_dir: str, reports: dict[str, str] | None = None) -> DataFrame:
+    """Run the user's own SQL reports over the star; see :func:`tillroll.plans.pipeline.run_sql_reports`."""
+    texts = SQL_REPORTS if reports is None else reports
+    return pipeline.run_sql_reports(spark, star_of(spark, data_dir), new_run_dir(spark, "sql_reports"), texts)
+
+
 def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "export")
 
@@ -528,7 +545,10 @@ def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.daily_refresh_run(spark, data_dir, new_run_dir(spark, "refresh"), RUN_AT)
+    """One nightly run over the feeds; runs over the same folder share their last good star and reports."""
+    source = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    root = os.path.join(shared_dir(spark), "tillroll", "refresh", source)
+    return pipeline.daily_refresh_run(spark, data_dir, root, RUN_AT)
 
 
 # --- incremental loading -------------------------------------------------------------

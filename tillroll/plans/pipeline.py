@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tillroll.plans import reports
 from tillroll.schemas import CORE_FEEDS, FEED_SCHEMAS
 from tillroll.session import shared_dir
 from tillroll.sources.feeds import Feeds, feed_path, file_digests, read_feed, read_feeds
-from tillroll.sources.sinks import read_csv, write_csv, write_json, write_table
+from tillroll.sources.sinks import path_exists, read_csv, write_csv, write_json, write_table
 
 LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_stored bigint, status string, error string"
 
@@ -322,6 +323,49 @@ def run_analytics_reports(
     return report.drop("error")
 
 
+SQL_REPORT_ROWS = "report_name string, status string, result array<string>, error_message string"
+
+
+def run_sql_reports(spark: SparkSession, star: Star, out_dir: str, texts: dict[str, str]) -> DataFrame:
+    """Run named SQL texts over one star, and return all their result rows as text.
+
+    The texts read the star's tables as the views ``warehouse_fact_sales``,
+    ``warehouse_dim_customers`` and so on. Each report runs once, goes to
+    ``out_dir/<number>`` as a table and, as headed CSV, to ``out_dir/<name>``. A failing
+    report gives one row with the reason, and the next ones still run.
+    """
+    tables = dict(zip(STAR_TABLES, (star.customers, star.products, star.dates, star.payment_methods, star.fact)))
+    for name, table in tables.items():
+        table.createOrReplaceTempView(f"warehouse_{name}")
+    found = []
+    for number, (name, text) in enumerate(texts.items()):
+        try:
+            result = spark.sql(text)
+            path = os.path.join(out_dir, str(number))
+            # numbered columns, since a report may select two of one name
+            write_table(result.toDF(*(f"c{i}" for i in range(len(result.columns)))), path)
+            rows = spark.read.parquet(path)
+            write_csv(rows.toDF(*distinct_names(result.columns)), os.path.join(out_dir, name))
+            cells = F.array(*(F.col(c).cast("string") for c in rows.columns))
+            outcome = rows.select(F.lit("success").alias("status"), cells.alias("result"), F.lit(None).cast("string").alias("error_message"))
+        except Exception as exc:
+            outcome = spark.createDataFrame([("failed", None, reason(exc))], "status string, result array<string>, error_message string")
+        found.append(outcome.select(F.lit(name).alias("report_name"), "*"))
+    for name in tables:
+        spark.catalog.dropTempView(f"warehouse_{name}")
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], SQL_REPORT_ROWS))
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, with a number added to those that stood before in any case."""
+    seen: dict[str, int] = {}
+    result = []
+    for name in names:
+        seen[name.lower()] = n = seen.get(name.lower(), 0) + 1
+        result.append(name if n == 1 else f"{name}_{n}")
+    return result
+
+
 def csv_roundtrip_load(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataFrame:
     """Write each feed as headed CSV, read it back with its schema and compare as multisets."""
     results = []
@@ -337,47 +381,74 @@ def csv_roundtrip_load(spark: SparkSession, feeds: Feeds, out_dir: str) -> DataF
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_read bigint, rows_equal boolean")
 
 
-REFRESH_SCHEMA = "step string, status string, detail string"
+REFRESH_SCHEMA = "step_no int, step string, status string, result_count bigint, error string"
 
 
 def daily_refresh_run(
     spark: SparkSession,
     raw_dir: str,
-    work_dir: str,
+    root: str,
     as_of: dt.datetime,
     max_age_hours: float = 25,
+    pass_threshold: float = 95,
 ) -> DataFrame:
     """Nightly run: check freshness and the quality gate; rebuild only when the gate passes.
 
-    Stale feeds are reported (status 'warning', with their names) so that an
-    operator sees which extract did not arrive; the quality gate decides
-    whether the star and the reports are rebuilt. Returns the run log, one row
-    per step: freshness, quality_gate, build_star_schema and
-    run_analytics_reports with status 'success', 'warning', 'failed' or 'skipped'.
+    Returns step_no, step, status and result_count of four steps. Stale feeds give a 'warning'
+    and never stop the run, since the catalogue isn't reloaded nightly. Where the gate or the
+    build fails, the later steps are 'skipped'. Every run builds in a folder of its own under
+    ``root`` and becomes the last good one (:func:`last_good_refresh`) at its end only, so a
+    failed run leaves the star and the reports as they were. The log goes to the run's
+    ``run_report`` as JSON, with the alert level and the errors.
     """
-    log: list[tuple[str, str, str]] = []
+    run_dir = os.path.join(root, "runs", uuid.uuid4().hex)
+    log: list[tuple[int, str, str, int | None, str | None]] = []
+
+    def step(name: str, status: str, count: int | None, error: str | None = None) -> None:
+        log.append((len(log) + 1, name, status, count, error))
+
     feeds = read_feeds(spark, raw_dir)
     stale = [r["table_name"] for r in quality.table_freshness(feeds, as_of, max_age_hours).collect() if r["is_stale"]]
-    log.append(("freshness", "warning" if stale else "success", ",".join(stale) or "all feeds fresh"))
-    gate = quality.quality_gate_status(feeds).first()
-    gate_ok = gate is not None and gate["gate"] == "PASS"
-    detail = "no result" if gate is None else f"score {gate['quality_score']} completeness {gate['completeness']} alert {gate['alert']}"
-    log.append(("quality_gate", "success" if gate_ok else "failed", detail))
-    if not gate_ok:
-        log.append(("build_star_schema", "skipped", "gate not passed"))
-        log.append(("run_analytics_reports", "skipped", "gate not passed"))
-        return spark.createDataFrame(log, REFRESH_SCHEMA)
-    try:
-        result = build_star_schema(spark, raw_dir, os.path.join(work_dir, "build"), as_of=as_of.date())
-        log.append(("build_star_schema", "success", f"{result.star.fact.count()} fact rows"))
-    except Exception as exc:
-        log.append(("build_star_schema", "failed", reason(exc)))
-        log.append(("run_analytics_reports", "skipped", "star not built"))
-        return spark.createDataFrame(log, REFRESH_SCHEMA)
-    runs = run_analytics_reports(spark, result.star, os.path.join(work_dir, "reports"))
-    failed = runs.where(F.col("status") != "success").count()
-    log.append(("run_analytics_reports", "failed" if failed else "success", f"{10 - failed} of 10 reports written"))
-    return spark.createDataFrame(log, REFRESH_SCHEMA)
+    step("freshness", "warning" if stale else "success", len(stale), ",".join(stale) or None)
+
+    gate = quality.quality_gate_status(feeds, pass_threshold).first()
+    issues = quality.data_quality_report(feeds).agg(F.sum("issues")).first()[0]
+    passed = gate["gate"] == "PASS"
+    step("quality_gate", "success" if passed else "failed", int(issues or 0))
+
+    star = None
+    if passed:
+        try:
+            star = build_star_schema(spark, raw_dir, run_dir, as_of=as_of.date()).star
+            step("star_schema", "success", star.fact.count())
+        except Exception as exc:
+            star = None
+            step("star_schema", "failed", 0, reason(exc))
+    else:
+        step("star_schema", "skipped", None)
+
+    if star is None:
+        step("reports", "skipped", None)
+    else:
+        runs = run_analytics_reports(spark, star, os.path.join(run_dir, "reports")).collect()
+        failed = [r["report_name"] for r in runs if r["status"] != "success"]
+        step("reports", "failed" if failed else "success", len(runs) - len(failed), ",".join(failed) or None)
+
+    report = spark.createDataFrame(log, REFRESH_SCHEMA)
+    write_json(report.withColumn("alert", F.lit(gate["alert"])), os.path.join(run_dir, "run_report"))
+    if all(status in ("success", "warning") for _, _, status, _, _ in log):
+        good = spark.createDataFrame([(as_of, run_dir)], "as_of timestamp_ntz, run_dir string")
+        good.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").json(os.path.join(root, "good_runs"))
+    return report.drop("error")
+
+
+def last_good_refresh(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last run whose steps all succeeded: its ``warehouse`` and ``reports`` are current."""
+    path = os.path.join(root, "good_runs")
+    if not path_exists(spark, path):
+        return None
+    runs = spark.read.schema("run_dir string, finished_at timestamp").json(path)
+    return runs.agg(F.max_by("run_dir", "finished_at")).first()[0]
 
 
 STAR_DONE = "_STAR_COMPLETE"
