@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality
-from tillroll.operators.generate import StoreSize, generate_store
+from tillroll.operators.generate import StoreSize, category_price_ranges, generate_products, generate_store
+from tillroll.sources.feeds import read_feed
 
 
 def test_generated_store_scores_100_with_exact_sizes(spark):
@@ -30,3 +31,11 @@ def test_generation_is_repeatable_and_seeded(spark):
     c = generate_store(spark, size, seed=2).items
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(c).count() > 0
+
+
+def test_prices_stay_in_the_range_of_their_category(spark, sf0001):
+    ranges = category_price_ranges(read_feed(spark, sf0001, "shop_products"))
+    assert len(ranges) == 6 and len(set(ranges.values())) > 1
+    prices = generate_products(spark, 2000, 3, ranges).groupBy("category").agg(F.min("price"), F.max("price")).collect()
+    for category, low, high in prices:
+        assert ranges[category][0] - 0.01 <= float(low) < float(high) <= ranges[category][1] + 0.01

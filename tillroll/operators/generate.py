@@ -33,8 +33,8 @@ CATEGORIES = [
     ("Sports", ["Equipment", "Clothing", "Accessories"]),
     ("Beauty", ["Skincare", "Makeup", "Haircare"]),
 ]
-# Lowest list price, and how many times it the highest is; cheap products are the commonest.
-LOWEST_PRICE, PRICE_SPAN = 120, 256
+# Lowest and highest list price of a category whose own range isn't given.
+PRICE_RANGE = (120.0, 30720.0)
 AGE_GROUPS = ["18-25", "25-35", "35-50", "50+"]
 DISCOUNTS = [0, 5, 10, 15, 20]
 
@@ -90,15 +90,29 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -
     )
 
 
-def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
-    """``n`` products spread evenly over the categories; cost is 40-70% of the list price."""
+def category_price_ranges(products: DataFrame) -> dict[str, tuple[float, float]]:
+    """Lowest and highest valid list price of each generated category in a catalogue."""
+    known = products.where(F.col("category").isin([name for name, _ in CATEGORIES]) & (F.col("price") > 0))
+    ranges = known.groupBy("category").agg(F.min("price"), F.max("price")).collect()
+    return {category: (float(low), float(high)) for category, low, high in ranges}
+
+
+def generate_products(
+    spark: SparkSession, n: int, seed: int, price_ranges: dict[str, tuple[float, float]] | None = None
+) -> DataFrame:
+    """``n`` products spread evenly over the categories; cost is 40-70% of the list price.
+
+    List prices stay in their category's range; cheap products are the commonest.
+    """
     r = F.col("id")
     cat = (r % len(CATEGORIES)).cast("int") + 1
     names = F.array(*[F.lit(c[0]) for c in CATEGORIES])
     subs = F.array(*[F.array(*[F.lit(s) for s in c[1]]) for c in CATEGORIES])
     sub_list = F.element_at(subs, cat)
     sub = F.element_at(sub_list, (_index(seed, "sub", r, F.size(sub_list)) + 1).cast("int"))
-    price = F.round(LOWEST_PRICE * F.pow(F.lit(float(PRICE_SPAN)), _uniform(seed, "price", r)), 2).cast(DecimalType(12, 2))
+    ranges = [(price_ranges or {}).get(name, PRICE_RANGE) for name, _ in CATEGORIES]
+    low, high = (F.element_at(F.array(*map(F.lit, bounds)), cat) for bounds in zip(*ranges))
+    price = F.round(low * F.pow(high / low, _uniform(seed, "price", r)), 2).cast(DecimalType(12, 2))
     share = (F.lit(0.4) + F.lit(0.3) * _uniform(seed, "cost", r)).cast(DecimalType(5, 4))
     return _rows(spark, n).select(
         F.format_string("PROD%010d", r + 1).alias("product_id"),
@@ -179,11 +193,15 @@ def generate_store(
     start: dt.date = dt.date(2024, 1, 1),
     end: dt.date = dt.date(2024, 12, 31),
     loaded_at: dt.datetime = dt.datetime(2025, 1, 1),
+    price_ranges: dict[str, tuple[float, float]] | None = None,
 ) -> Feeds:
-    """A related customer, product, order and line set of exactly the requested sizes."""
+    """A related customer, product, order and line set of exactly the requested sizes.
+
+    ``price_ranges`` gives the lowest and highest list price per category (see :func:`category_price_ranges`).
+    """
     at = ntz_literal(loaded_at)
     customers = generate_customers(spark, size.customers, seed, end)
-    products = generate_products(spark, size.products, seed)
+    products = generate_products(spark, size.products, seed, price_ranges)
     items = generate_items(spark, size.transactions, products, size.products, seed)
     headers = with_order_totals(
         generate_transactions(spark, size.transactions, size.customers, start, end, seed), items

@@ -20,7 +20,7 @@ from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
-from tillroll.plans import behaviour, dashboard, incremental, merchandising, monitoring, nightly, pipeline, reports
+from tillroll.plans import active_buyers, behaviour, dashboard, incremental, merchandising, monitoring, nightly, pipeline, reports
 from tillroll.plans.dimension_log import LoggedDimension, compared_versions
 from tillroll.schemas import FEED_SCHEMAS
 from tillroll.session import new_run_dir, shared_dir
@@ -603,7 +603,7 @@ def generate_synthetic_store(spark: SparkSession, data_dir: str, seed: int = 42)
     )
     counts = {r["t"]: int(r["n"]) for r in per_table.collect()}
     size = generate.StoreSize(counts["c"], counts["p"], counts["o"])
-    store = generate.generate_store(spark, size, seed)
+    store = generate.generate_store(spark, size, seed, price_ranges=generate.category_price_ranges(feeds.products))
     out = new_run_dir(spark, "synthetic_store")
     for name, df in store.by_name().items():
         write_table(df, os.path.join(out, name))
@@ -622,6 +622,13 @@ def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.basket_size_profile(star_of(spark, data_dir))
 
 
+def trailing_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each sale day's buyers once, then answer all trailing windows from the summaries."""
+    root = os.path.join(new_run_dir(spark, "active_buyers"), "daily")
+    active_buyers.add_new_days(star_of(spark, data_dir).fact, root)
+    return active_buyers.trailing_active_buyers(active_buyers.daily_buyers(spark, root))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rfm_scores(star_of(spark, data_dir), DEFAULT_AS_OF)
 
