@@ -77,6 +77,12 @@ class TextIds:
             return b"".join([known[word] for word in parts])
 
 
+@lru_cache(maxsize=1)
+def text_ids_of(tokenizer: str) -> TextIds:
+    """The encoder that all tasks of a Python worker share, with the words it remembers."""
+    return TextIds(tokenizer)
+
+
 class Packer:
     """Packs documents of one task; yields (document, start, length, sequence, offset, context, group)."""
 
@@ -164,7 +170,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, contexts=CONTEXTS, wi
     end = array("I", [end_id]).tobytes()
 
     def task(batches):
-        text_ids = TextIds(tokenizer)
+        text_ids = text_ids_of(tokenizer)
         packer = Packer(TaskContext.get().partitionId() << 40, contexts)
         held: dict[int, list] = {}  # row number: doc_id, ids, tokens not yet packed
 
