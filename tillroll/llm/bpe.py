@@ -7,6 +7,7 @@ to is remembered up to a fixed number of words.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -47,6 +48,21 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return map_batches(encoded.select("doc_id", "ids"), task, "doc_id long, text string")
 
 
+@lru_cache(maxsize=1)
+def word_codes(tokenizer: str) -> Remembered:
+    """What each word encodes to and decodes as, remembered for all tasks of a Python worker."""
+    encoder, decoder = Encoder(tokenizer), TextDecoder(tokenizer)
+    if decoder.by_bytes:
+        raise ValueError("texts of byte-level tokens don't decode word by word")
+
+    def both_ways(word: str) -> str:
+        ids = list(encoder.ids(written(word)))
+        decoded = "".join(map(decoder.feed, ids)) + decoder.finish()
+        return f"{' '.join(map(str, ids))}\n{decoded}" if ids else ""
+
+    return Remembered(both_ways, limit=600_000)
+
+
 def coding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Digests of each text's ids and of what they decode to, without storing either.
 
@@ -56,16 +72,7 @@ def coding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def task(batches):
-        encoder, decoder = Encoder(tokenizer), TextDecoder(tokenizer)
-        if decoder.by_bytes:
-            raise ValueError("texts of byte-level tokens don't decode word by word")
-
-        def both_ways(word: str) -> str:
-            ids = list(encoder.ids(written(word)))
-            decoded = "".join(map(decoder.feed, ids)) + decoder.finish()
-            return f"{' '.join(map(str, ids))}\n{decoded}" if ids else ""
-
-        coded = Remembered(both_ways, limit=600_000)
+        coded = word_codes(tokenizer)
         for doc_ids, texts in columns(batches, "doc_id", "text"):
             rows = []
             for text in texts:
