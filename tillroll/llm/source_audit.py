@@ -24,7 +24,7 @@ MIN_DOCS = 30
 #: Terms listed per source.
 TOP_TERMS = 50
 #: Chunks that a task counts before it hands its counts on.
-HELD_CHUNKS = 200_000
+HELD_CHUNKS = 500_000
 #: Bytes of a text that are split at a time.
 BLOCK_BYTES = 1 << 20
 
@@ -43,81 +43,152 @@ def _chunks(text: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
+#: What moves between tasks: 64-bit numbers of sources with occurrences, and of documents, packed.
+_COUNTS = "lang string, {} string, uses binary, doc_rows binary"
+
+
+def _packed(numbers: list[int], ends: list[int]) -> pa.Array:
+    """Runs of 64-bit numbers as one binary value each; ``ends`` has one more entry than runs."""
+    offsets = np.array(ends, np.int32) * 8
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.array(numbers, np.int64))])
+
+
+def _by_source(uses: bytes) -> np.ndarray:
+    """Source ids with their occurrences, added up; one row per source."""
+    pairs = np.frombuffer(uses, np.int64).reshape(-1, 2)
+    pairs = pairs[pairs[:, 0].argsort()]
+    first = np.append(0, np.flatnonzero(pairs[1:, 0] != pairs[:-1, 0]) + 1)
+    return np.stack([pairs[first, 0], np.add.reduceat(pairs[:, 1], first)], 1)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], name: str, min_docs: int) -> Iterator[tuple[str, str, bytes, bytes]]:
+    """Sorted rows with the same ``name`` and lang as one: both, their uses, and their documents or ``min_docs`` of them.
+
+    However many rows a group has, few of their values are held.
+    """
+
+    def shortened() -> tuple[bytes, bytes]:
+        if len(uses) == 1:
+            return uses[0], doc_rows[0]
+        own, rows = b"".join(uses), max(doc_rows, key=len)
+        if len(rows) < 8 * min_docs:
+            # no part has enough documents, and parts may have the same ones
+            rows = b"".join(doc_rows)
+            if len(rows) >= 8 * min_docs:
+                rows = np.unique(np.frombuffer(rows, np.int64))[:min_docs].tobytes()
+        return own if len(own) <= 64 else _by_source(own).tobytes(), rows
+
+    last, uses, doc_rows = None, [], []
+    for rows in columns(batches, name, "lang", "uses", "doc_rows"):
+        for value, lang, own_uses, own_rows in zip(*rows):
+            if (value, lang) != last:
+                if last is not None:
+                    yield *last, *shortened()
+                last, uses, doc_rows = (value, lang), [], []
+            uses.append(own_uses)
+            doc_rows.append(own_rows)
+            if len(uses) > 1000:
+                uses, doc_rows = ([part] for part in shortened())
+    if last is not None:
+        yield *last, *shortened()
+
+
 def chunk_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Occurrences of each chunk per lang and source, with the documents that have it.
 
-    ``docs`` has lang, source and text, without nulls. A chunk has a row for each group
-    of documents that a task counted together; ``doc_rows`` numbers these documents, all
-    of them where they are fewer than ``min_docs``, else as many as that.
+    ``docs`` has lang, source_id and text, without nulls. A chunk has a row for each lang and
+    each group of documents that a task counted together: ``uses`` has source ids and
+    occurrences in turn; ``doc_rows`` numbers the documents, all of them where they are fewer
+    than ``min_docs``, else as many as that.
     """
 
     def task(batches):
-        counts: dict[tuple[str, str], dict[bytes, tuple[list[int], list[int]]]] = {}
+        # a chunk's source, occurrences and document; where it has several, these by source and a list
+        counts: dict[str, dict[bytes, tuple | list]] = {}
         held, row = 0, TaskContext.get().partitionId() << 33
-        for group in columns(batches, "lang", "source", "text"):
+        for group in columns(batches, "lang", "source_id", "text"):
             for lang, source, text in zip(*group):
                 row += 1
                 found = Counter()
                 for chunks in _chunks(text):
                     found.update(chunks)
-                own = counts.setdefault((lang, source), {})
+                own = counts.setdefault(lang, {})
                 held -= len(own)
                 for chunk, n in found.items():
                     known = own.get(chunk)
                     if known is None:
-                        own[chunk] = [n], [row]
-                    else:
-                        known[0][0] += n
-                        if len(known[1]) < min_docs:
-                            known[1].append(row)
+                        own[chunk] = source, n, row
+                        continue
+                    if type(known) is tuple:
+                        known = own[chunk] = [{known[0]: known[1]}, [known[2]]]
+                    uses, rows = known
+                    uses[source] = uses.get(source, 0) + n
+                    if len(rows) < min_docs:
+                        rows.append(row)
                 held += len(own)
                 if held > HELD_CHUNKS:
-                    yield from rows(counts)
+                    yield from tables(counts)
                     counts, held = {}, 0
-        yield from rows(counts)
+        yield from tables(counts)
 
-    def rows(counts):
-        for (lang, source), own in counts.items():
-            names = [pa.array([value] * len(own), pa.string()) for value in (lang, source)]
-            found = [pa.array([n for (n,), _ in own.values()], pa.int64()), pa.array([d for _, d in own.values()], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*names, pa.array(own, pa.string()), *found], ["lang", "source", "chunk", "n", "doc_rows"])
+    def tables(counts):
+        for lang, own in counts.items():
+            uses, rows, use_ends, row_ends = [], [], [0], [0]
+            for known in own.values():
+                if type(known) is tuple:
+                    uses += known[:2]
+                    rows.append(known[2])
+                else:
+                    for use in known[0].items():
+                        uses += use
+                    rows += known[1]
+                use_ends.append(len(uses))
+                row_ends.append(len(rows))
+            found = [pa.array([lang] * len(own), pa.string()), pa.array(own, pa.string()), _packed(uses, use_ends), _packed(rows, row_ends)]
+            yield pa.RecordBatch.from_arrays(found, ["lang", "chunk", "uses", "doc_rows"])
 
-    texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    return map_batches(texts, task, "lang string, source string, chunk string, n long, doc_rows array<long>")
+    texts = docs.select("lang", "source_id", F.col("text").cast("binary").alias("text"))
+    return map_batches(texts, task, _COUNTS.format("chunk"))
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """lang, source, term and n: occurrences of the terms that ``min_docs`` documents of the lang have."""
-    counts = stored(chunk_counts(docs, min_docs), "chunk-counts")
-    lower = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = stored(
-        counts.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term")),
-        "chunk-terms",
-    )
-    # documents are counted once per chunk; a chunk in enough of them settles its terms
-    spread = counts.groupBy("lang", "chunk").agg(F.sum(F.size("doc_rows")).alias("n_docs"))
-    spread = stored(spread.join(terms, "chunk"), "term-spread").alias("spread")
-    settled = spread.where(F.col("n_docs") >= min_docs).select("lang", "term").distinct()
-    # other terms need their documents told apart, which rarer chunks list in full
-    open_terms = spread.groupBy("lang", "term").agg(F.sum("n_docs").alias("most"), F.max("n_docs").alias("least"))
-    open_terms = open_terms.where((F.col("most") >= min_docs) & (F.col("least") < min_docs)).select("lang", "term")
-    counted = (
-        open_terms.join(spread.select("lang", "term", "chunk").distinct(), ["lang", "term"])
-        .join(counts, ["lang", "chunk"])
-        .select("lang", "term", F.explode("doc_rows").alias("doc_row"))
-        .groupBy("lang", "term")
-        .agg(F.countDistinct("doc_row").alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
-    )
-    kept = settled.unionByName(counted.select("lang", "term"))
-    return (
-        counts.groupBy("lang", "source", "chunk")
-        .agg(F.sum("n").alias("n"))
-        .join(terms, "chunk")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("n").alias("n"))
-        .join(kept, ["lang", "term"])
-    )
+    """lang, term, source_id and n (occurrences) of the terms that ``min_docs`` documents of the lang have.
+
+    Two shuffles: counts meet by chunk, where each distinct chunk is split into terms once,
+    and then by term. Both were added up by task before, so a very frequent chunk or term
+    has a row or two for each task.
+    """
+    find_terms = re.compile(TERM).findall
+
+    def split(batches):
+        chunk, terms, rows = None, [], []
+        for value, lang, uses, doc_rows in _groups(batches, "chunk", min_docs):
+            if value != chunk:
+                chunk, terms = value, find_terms(value.encode().lower().decode())
+            rows += [(lang, term, uses, doc_rows) for term in terms]
+            if len(rows) > 10_000:
+                yield batch(rows, ["lang", "term", "uses", "doc_rows"])
+                rows = []
+        if rows:
+            yield batch(rows, ["lang", "term", "uses", "doc_rows"])
+
+    def kept(batches):
+        rows = []
+        for term, lang, uses, doc_rows in _groups(batches, "term", min_docs):
+            if len(doc_rows) >= 8 * min_docs and len(np.unique(np.frombuffer(doc_rows, np.int64))) >= min_docs:
+                rows += [(lang, term, source, n) for source, n in _by_source(uses).tolist()]
+            if len(rows) > 10_000:
+                yield batch(rows, ["lang", "term", "source_id", "n"])
+                rows = []
+        if rows:
+            yield batch(rows, ["lang", "term", "source_id", "n"])
+
+    def batch(rows, names):
+        return pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows)], names)
+
+    chunks = chunk_counts(docs, min_docs).repartition("chunk").sortWithinPartitions("chunk", "lang")
+    terms = map_batches(chunks, split, _COUNTS.format("term")).repartition("term").sortWithinPartitions("term", "lang")
+    return map_batches(terms, kept, "lang string, term string, source_id long, n long")
 
 
 def _share(n: Column, total: Column, n_terms: Column) -> Column:
@@ -164,16 +235,20 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     source has no pairs; an empty table gives no rows.
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counts = stored(term_counts(docs, min_docs), "term-counts")
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    source_id = F.xxhash64("lang", "source").alias("source_id")
+    groups = stored(docs.select("lang", "source", source_id).distinct(), "sources")
+    if not groups.groupBy("source_id").count().where("count > 1").isEmpty():
+        raise ValueError("one number stands for different sources")
+    counts = stored(term_counts(docs.select("lang", source_id, "text"), min_docs), "term-counts")
+    totals = counts.groupBy("source_id").agg(F.sum("n").alias("total"))
     langs = (
-        docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+        groups.join(totals, "source_id", "left")
         .groupBy("lang")
-        .agg(F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
+        .agg(F.array_sort(F.collect_list(F.struct("source", "source_id", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
         .join(counts.groupBy("lang").agg(F.countDistinct("term").alias("n_terms"), F.sum("n").alias("lang_total")), "lang", "left")
     )
     langs = stored(langs, "source-totals")
-    own = F.map_from_entries(F.collect_list(F.struct("source", "n")))
+    own = F.map_from_entries(F.collect_list(F.struct("source_id", "n")))
     terms = counts.groupBy("lang", "term").agg(own.alias("own"), F.sum("n").alias("n")).join(langs, "lang")
     terms = stored(
         terms.select(
@@ -181,11 +256,11 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
             "term",
             "sources",
             F.transform(
-                "sources", lambda s: F.coalesce(F.element_at("own", s["source"]), F.lit(0)).alias("n")
+                "sources", lambda s: F.coalesce(F.element_at("own", s["source_id"]), F.lit(0)).alias("n")
             ).alias("counts"),
             F.transform(
                 "sources",
-                lambda s: _share(F.coalesce(F.element_at("own", s["source"]), F.lit(0)), s["total"], F.col("n_terms")),
+                lambda s: _share(F.coalesce(F.element_at("own", s["source_id"]), F.lit(0)), s["total"], F.col("n_terms")),
             ).alias("shares"),
             _share(F.col("n"), F.col("lang_total"), F.col("n_terms")).alias("lang_share"),
         ),
