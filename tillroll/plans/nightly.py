@@ -6,7 +6,7 @@ is published or aborted, and one manifest file names the decisions of a whole ru
 follow the manifest only, so a night is wholly visible or wholly absent, wherever a run stops.
 
 Folders under the root: ``shop_transactions`` and ``shop_transaction_items`` hold the rows by
-run and delivery, ``manifest`` one row per judged delivery with the run that wrote it. Rows of
+run, ``manifest`` one row per judged delivery with the run that wrote it. Rows of
 a run that never reached the manifest are never read.
 """
 
@@ -55,8 +55,9 @@ class NightlyStore:
             rows = deliveries[name].join(judged, "batch_id", "left_anti")
             columns = FEED_SCHEMAS[name].fieldNames()
             labelled = rows.select(*columns, rule_violations(name, columns).alias("broken_rules"), F.lit(run).alias("run"))
-            # a night's rows meet in few files, and a very large night is split by its size
-            write_table(labelled.hint("rebalance", "batch_id"), self._path(name), ["run", "batch_id"], "append")
+            # a night's rows meet in few files, which readers find by their range; a very large night is split by its size
+            together = labelled.hint("rebalance", "batch_id").sortWithinPartitions("batch_id")
+            write_table(together, self._path(name), ["run"], "append")
         audit = self._audit(run, min_clean_pct)
         if not audit.isEmpty():
             self._commit(audit)
