@@ -7,13 +7,15 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import build_production
 from tillroll.plans import incremental, jobs, pipeline
-from tillroll.schemas import SHOP_CUSTOMERS
+from tillroll.schemas import SHOP_CUSTOMERS, SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
 from tillroll.sources.feeds import read_feeds
 from tillroll.sources.sinks import read_csv, write_csv
+from tillroll.streaming.deliveries import MATCHED_SCHEMA, DeliveryState, apply_deliveries
 
 
 def test_csv_round_trip_keeps_awkward_text_exactly(spark):
@@ -83,6 +85,62 @@ def test_incremental_result_does_not_depend_on_run_boundaries(spark, sf0001):
     assert incremental.stored_fact(spark, root).count() == many.count()
 
 
+def _apply(state, run, lines, headers, **more):
+    """Apply made-up deliveries: (item, order) pairs and order ids."""
+    at = dt.datetime(2024, 1, run)
+    lines = [(item, order, "P", 1, Decimal(5), Decimal(0), Decimal(5), at, run) for item, order in lines]
+    headers = [(order, "C", at.date(), None, "UPI", None, Decimal(5), at, run) for order in headers]
+    spark = state.spark
+    return apply_deliveries(
+        state, run, spark.createDataFrame(lines, SHOP_TRANSACTION_ITEMS), spark.createDataFrame(headers, SHOP_TRANSACTIONS), **more
+    )
+
+
+def _matched(state):
+    return sorted((r.item_id, r.transaction_id, r.batch_id, r.header_batch_id) for r in state.read("matched", MATCHED_SCHEMA).collect())
+
+
+def test_stopped_runs_compaction_and_a_new_catalogue_change_nothing(spark):
+    state = DeliveryState(spark, tempfile.mkdtemp(prefix="state-"), buckets=4)
+    _apply(state, 1, [("a", "T1"), ("b", "T2"), ("c", None)], ["T1"])
+
+    def stop(matched, run):
+        raise RuntimeError("made-up stop for the test")
+
+    with pytest.raises(RuntimeError):
+        _apply(state, 2, [("d", "T1"), ("e", "T4")], ["T2"], on_matched=stop)
+    assert _matched(state) == [("a", "T1", 1, 1)]
+    assert _apply(state, 2, [("d", "T1"), ("a", "T2")], ["T2"])
+    assert not _apply(state, 2, [("x", "T1")], [])
+    state.compact(buckets=3)
+    for table in spark.catalog.listTables():
+        if table.name.startswith("tillroll_"):
+            spark.sql(f"DROP TABLE {table.name}")  # external tables: a new session doesn't know them, the files stay
+    state = DeliveryState(spark, state.root, compact_after=1)
+    _apply(state, 3, [("e", "T4"), ("b", "T1"), ("f", "T5")], ["T2"])
+    _apply(state, 4, [], ["T4"])
+    _apply(state, 5, [], ["T4", "T5"])
+    assert _matched(state) == [("a", "T1", 1, 1), ("b", "T2", 1, 2), ("d", "T1", 2, 1), ("e", "T4", 3, 4), ("f", "T5", 3, 5)]
+
+
+def test_runs_move_new_rows_only(spark):
+    state = DeliveryState(spark, tempfile.mkdtemp(prefix="state-"), buckets=8)
+    _apply(state, 1, [("a", "T1"), ("b", "T2")], ["T1"])
+    memory = state.memory()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = spark.createDataFrame([("a",)], "item_id string")
+        plans = [
+            new.join(memory.earlier("lines").select("item_id"), "item_id", "left_anti"),
+            memory.earlier("waiting").join(memory.earlier("headers").select("transaction_id"), "transaction_id"),
+        ]
+        moved = [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in plans]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert moved == [1, 0]
+
+
 def test_first_delivery_is_final(spark, sf0001):
     fact = jobs.incremental_fact_append(spark, sf0001)
     assert fact.select("item_id").distinct().count() == fact.count()
@@ -104,8 +162,6 @@ def test_inferred_csv_types_lose_leading_zeros_but_declared_ones_keep_them(spark
 
 
 def test_concurrent_jobs_return_in_order_and_raise_the_first_failure(spark):
-    import pytest
-
     ok = pipeline.run_concurrently([lambda: spark.range(5).count(), lambda: spark.range(7).count()])
     assert ok == [5, 7]
 

@@ -561,27 +561,24 @@ def publish_nightly_deliveries(spark: SparkSession, data_dir: str, min_clean_pct
     return store.publish({name: feeds[name] for name in nightly.TABLES}, min_clean_pct).drop("run")
 
 
-def incremental_fact_append(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """Load all delivered batches into the fact in ``runs`` restarts, then return the stored fact.
+def incremental_fact_append(spark: SparkSession, data_dir: str, nights: int = 3) -> DataFrame:
+    """Load all delivered batches into the fact, then return the stored fact.
 
-    Each run opens the stored state afresh, as a restarted nightly job would.
+    The history is loaded at once and the last ``nights`` batches one by one, each with its own
+    commit. Each load opens the stored state afresh, as a restarted nightly job would.
     """
     feeds = read_feeds(spark, data_dir)
     production = build_production(feeds)
     # Stored once: every run reads them back, and a hot product's lines can be split.
     customer_ids = _written(spark, production.customers.select("customer_id"), "accepted_customers")
     products = _written(spark, production.products, "accepted_products")
-    bounds = feeds.items.select("batch_id").unionByName(feeds.transactions.select("batch_id")).agg(
-        F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")
-    ).first()
+    batches = feeds.items.select("batch_id").unionByName(feeds.transactions.select("batch_id")).distinct()
+    latest = batches.orderBy(F.desc("batch_id")).limit(nights + 1).collect()
     state_root = new_run_dir(spark, "incremental_fact")
-    if bounds is not None and bounds["hi"] is not None:
-        lo, hi = int(bounds["lo"]), int(bounds["hi"])
-        stops = sorted({lo + (hi - lo) * k // runs for k in range(1, runs)} | {hi})
-        for stop in stops:
-            incremental.load_batches(
-                spark, state_root, feeds.items, feeds.transactions, customer_ids, products, stop,
-            )
+    for batch in reversed(latest):
+        incremental.load_batches(
+            spark, state_root, feeds.items, feeds.transactions, customer_ids, products, batch["batch_id"]
+        )
     return incremental.stored_fact(spark, state_root)
 
 

@@ -4,28 +4,31 @@ Order lines and headers arrive in deliveries (nightly batches, or stream
 micro-batches). The first delivery of an item or of an order is final; later
 deliveries of the same id are ignored, even when corrected. A line is matched
 with its order's first header as soon as that header has arrived; until then
-it is held.
+it waits.
 
-Each run writes its results under ``run=<id>`` partitions of the state folder
-and commits by writing a marker last. Readers only see committed runs, so a
+A run commits by writing a marker last. Readers only see committed runs, so a
 run that stopped halfway is invisible and is simply redone; rerunning a
-committed run is skipped. Every step is a join or an aggregation over the
-run's new rows and the stored state; nothing is collected except the list of
-committed run ids.
+committed run is skipped. Nothing is collected except the markers.
 
-State folders (each partitioned by ``run``):
+Tables that each run joins with are bucketed by the joined key (see
+:mod:`tillroll.streaming.buckets`), so a run moves its new rows only:
 
-* ``lines`` - the first delivery of every order line (its ids are the items seen so far);
-* ``headers`` - the first delivery of every order header;
-* ``held`` - first-delivered lines still waiting for their header (replaced per run);
-* ``matched`` - lines matched with their header in that run;
-* ``commits`` - one marker row per committed run.
+* ``lines`` - the first delivery of every order line, by item;
+* ``headers`` - the first delivery of every order header, by order;
+* ``waiting`` - lines that came before their header, by order. An order's first
+  header comes once, so each of them is matched once and needs no removal.
+
+Results lie in ``run=<id>`` folders: ``matched`` holds the lines matched with
+their header in that run. After ``compact_after`` runs the bucketed tables are
+rewritten into few files, without the lines that wait no longer.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillroll.operators.contacts import keep_first
 from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
 from tillroll.sources.sinks import path_exists, write_table
+from tillroll.streaming.buckets import BucketedTable
 
 LINE_COLUMNS = [f.name for f in SHOP_TRANSACTION_ITEMS.fields]
 HEADER_COLUMNS = [f.name for f in SHOP_TRANSACTIONS.fields]
@@ -41,34 +45,115 @@ HEADER_COLUMNS = [f.name for f in SHOP_TRANSACTIONS.fields]
 HEADER_AS = {c: f"header_{c}" for c in HEADER_COLUMNS if c != "transaction_id"}
 
 
+ITEM_IDS = StructType([StructField("item_id", SHOP_TRANSACTION_ITEMS["item_id"].dataType)])
+#: Tables that runs join with: their columns, and the key they are bucketed by.
+REMEMBERED = {
+    "lines": (SHOP_TRANSACTION_ITEMS, "item_id"),
+    "headers": (SHOP_TRANSACTIONS, "transaction_id"),
+    "waiting": (SHOP_TRANSACTION_ITEMS, "transaction_id"),
+    "seen_ids": (ITEM_IDS, "item_id"),
+}
+
+COMMITS = "run long, last_batch long, attempt string, generation int, buckets int"
+
+
 def _with_run(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("run", LongType())])
 
 
+@dataclass(frozen=True)
+class Memory:
+    """The bucketed tables as one run finds them, and the attempt under which it adds to them."""
+
+    tables: dict[str, BucketedTable]
+    generation: int
+    buckets: int
+    before: list[str]
+    attempt: str
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        self.tables[name].add(rows, self.attempt)
+
+    def earlier(self, name: str) -> DataFrame:
+        """Rows of committed runs."""
+        return self.tables[name].rows(self.before)
+
+    def added(self, name: str) -> DataFrame:
+        """Rows that this run added."""
+        return self.tables[name].rows([self.attempt])
+
+    def all(self, name: str) -> DataFrame:
+        return self.tables[name].rows([*self.before, self.attempt])
+
+
 class DeliveryState:
-    """The stored state of one loader under ``root``."""
+    """The stored state of one loader under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` counts the buckets of a new state; choose it so that one bucket of the ids fits a
+    task. ``compact`` can change it later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, compact_after: int = 30):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
+        self.compact_after = compact_after
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def committed_runs(self) -> list[int]:
-        """Ids of committed runs (one small marker row each)."""
+    def _commits(self) -> DataFrame:
+        """One small marker row per committed run or compaction."""
         commits = self.path("commits")
         if not path_exists(self.spark, commits):
-            return []
-        rows = self.spark.read.schema("run long, last_batch long").json(commits).collect()
-        return sorted({int(r["run"]) for r in rows})
+            return self.spark.createDataFrame([], COMMITS)
+        return self.spark.read.schema(COMMITS).json(commits)
+
+    def committed_runs(self) -> list[int]:
+        """Ids of committed runs."""
+        return sorted({int(r["run"]) for r in self._commits().where("run IS NOT NULL").collect()})
 
     def last_committed_batch(self) -> int | None:
-        commits = self.path("commits")
-        if not path_exists(self.spark, commits):
-            return None
-        row = self.spark.read.schema("run long, last_batch long").json(commits).agg(F.max("last_batch")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        return self._commits().agg(F.max("last_batch")).first()[0]
+
+    def _tables(self, generation: int, buckets: int) -> dict[str, BucketedTable]:
+        root = self.path(f"memory-{generation}-{buckets}")
+        return {
+            name: BucketedTable(self.spark, os.path.join(root, name), schema, key, buckets)
+            for name, (schema, key) in REMEMBERED.items()
+        }
+
+    def memory(self) -> Memory:
+        """The bucketed tables for one run, compacted first if many runs have added to them."""
+        memory = self._memory()
+        if len(memory.before) <= self.compact_after:
+            return memory
+        self.compact()
+        return self._memory()
+
+    def _memory(self) -> Memory:
+        markers = self._commits().where("attempt IS NOT NULL").collect()
+        generation = max((m["generation"] for m in markers), default=0)
+        current = [m for m in markers if m["generation"] == generation]
+        buckets = current[0]["buckets"] if current else self.buckets
+        return Memory(self._tables(generation, buckets), generation, buckets, [m["attempt"] for m in current], uuid.uuid4().hex)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the bucketed tables into one file a bucket, in ``buckets`` buckets if given.
+
+        Readers and later runs use the new files once the marker is written. The old ones stay.
+        """
+        memory = self._memory()
+        buckets = buckets or memory.buckets
+        rewritten = self._tables(memory.generation + 1, buckets)
+        for name, table in memory.tables.items():
+            if not path_exists(self.spark, table.folder):
+                continue
+            rows = memory.earlier(name)
+            if name == "waiting":
+                rows = rows.join(memory.earlier("headers").select("transaction_id"), "transaction_id", "left_anti")
+            rewritten[name].add(rows.repartition(buckets, table.key), memory.attempt)
+        self._mark(None, None, memory.attempt, memory.generation + 1, buckets)
 
     def read(self, name: str, schema: StructType, runs: list[int] | None = None) -> DataFrame:
         """Rows of ``name`` from the committed runs (or the given runs), without the run column."""
@@ -84,9 +169,15 @@ class DeliveryState:
         # the partition's own folder, so that an empty result also replaces what a stopped run left
         write_table(df, os.path.join(self.path(name), f"run={run}"))
 
-    def commit(self, run: int, last_batch: int | None) -> None:
-        marker = self.spark.createDataFrame([(run, last_batch)], "run long, last_batch long")
-        marker.coalesce(1).write.mode("append").json(self.path("commits"))
+    def commit(self, run: int, last_batch: int | None, memory: Memory | None = None) -> None:
+        """Make ``run`` visible, with what it added to ``memory``."""
+        if memory is None:
+            self._mark(run, last_batch, None, None, None)
+        else:
+            self._mark(run, last_batch, memory.attempt, memory.generation, memory.buckets)
+
+    def _mark(self, *marker: object) -> None:
+        self.spark.createDataFrame([marker], COMMITS).coalesce(1).write.mode("append").json(self.path("commits"))
 
 
 def _matched_schema() -> StructType:
@@ -114,36 +205,32 @@ def apply_deliveries(
     feeds' columns). ``on_matched(matched, run)`` may write derived outputs of
     the lines matched in this run before the run commits.
     """
-    committed = state.committed_runs()
-    if run in committed:
+    if run in state.committed_runs():
         return False
-    seen = state.read("lines", SHOP_TRANSACTION_ITEMS, committed).select("item_id")
-    stored_headers = state.read("headers", SHOP_TRANSACTIONS, committed)
-    held = state.read("held", SHOP_TRANSACTION_ITEMS, committed[-1:] if committed else [])
-
+    memory = state.memory()
     lines = keep_first(
         new_lines.select(*LINE_COLUMNS).where(F.col("item_id").isNotNull()), ["item_id"], ["batch_id", "loaded_at"]
-    ).join(seen, "item_id", "left_anti").select(*LINE_COLUMNS)
+    )
     headers = keep_first(
         new_headers.select(*HEADER_COLUMNS).where(F.col("transaction_id").isNotNull()),
         ["transaction_id"],
         ["batch_id", "loaded_at"],
-    ).join(stored_headers.select("transaction_id"), "transaction_id", "left_anti").select(*HEADER_COLUMNS)
-
-    # This run's first deliveries are stored once and read back, so they are
-    # computed once and become the seen record of later runs.
-    state.write("lines", lines, run)
-    state.write("headers", headers, run)
-    this_run_headers = state.read("headers", SHOP_TRANSACTIONS, [run])
-    all_headers = stored_headers.unionByName(this_run_headers)
-
-    candidates = held.unionByName(state.read("lines", SHOP_TRANSACTION_ITEMS, [run]))
-    renamed = all_headers.select("transaction_id", *[F.col(c).alias(a) for c, a in HEADER_AS.items()])
-    joined = candidates.join(renamed, "transaction_id", "left")
-    has_header = F.col("header_loaded_at").isNotNull()
-    state.write("held", joined.where(~has_header).select(*LINE_COLUMNS), run)
-    state.write("matched", joined.where(has_header).select(*MATCHED_SCHEMA.fieldNames()), run)
+    )
+    # stored once and read back, so that first deliveries are told apart once
+    memory.add("lines", lines.join(memory.earlier("lines").select("item_id"), "item_id", "left_anti"))
+    memory.add("headers", headers.join(memory.earlier("headers").select("transaction_id"), "transaction_id", "left_anti"))
+
+    first_lines = memory.added("lines").where(F.col("transaction_id").isNotNull())
+    known = memory.all("headers")
+    memory.add("waiting", first_lines.join(known.select("transaction_id"), "transaction_id", "left_anti"))
+    matched = _with_header(first_lines, known).unionByName(_with_header(memory.earlier("waiting"), memory.added("headers")))
+    state.write("matched", matched, run)
     if on_matched is not None:
         on_matched(state.read("matched", MATCHED_SCHEMA, [run]), run)
-    state.commit(run, last_batch)
+    state.commit(run, last_batch, memory)
     return True
+
+
+def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    renamed = headers.select("transaction_id", *[F.col(c).alias(a) for c, a in HEADER_AS.items()])
+    return lines.join(renamed, "transaction_id").select(*MATCHED_SCHEMA.fieldNames())

@@ -167,7 +167,6 @@ QUALITY_PARTS = StructType(
         StructField("repeated_item_ids", LongType()),
     ]
 )
-_SEEN = StructType([StructField("item_id", SHOP_TRANSACTION_ITEMS["item_id"].dataType)])
 
 
 def quality_parts(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -223,16 +222,16 @@ def start_quality_monitor(
     state = DeliveryState(spark, state_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        committed = state.committed_runs()
-        if epoch in committed:
+        if epoch in state.committed_runs():
             return
+        memory = state.memory()
         batch.persist()
         try:
-            seen = state.read("seen_ids", _SEEN, committed)
+            seen = memory.earlier("seen_ids")
             state.write("quality", quality_parts(batch, seen), epoch)
             new_ids = batch.select("item_id").where(F.col("item_id").isNotNull()).distinct()
-            state.write("seen_ids", new_ids.join(seen, "item_id", "left_anti"), epoch)
-            state.commit(epoch, None)
+            memory.add("seen_ids", new_ids.join(seen, "item_id", "left_anti"))
+            state.commit(epoch, None, memory)
         finally:
             batch.unpersist()
 
