@@ -16,7 +16,7 @@ from tillroll.session import apply_recommended_conf
 
 FEEDS = [
     "shop_customers", "shop_products", "shop_transactions", "shop_transaction_items",
-    "customer_changes_feed", "product_changes_feed", "holidays",
+    "customer_changes_feed", "product_changes_feed", "customer_changes_feed_2", "holidays",
 ]
 
 

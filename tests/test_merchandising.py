@@ -70,3 +70,21 @@ def test_forecast_follows_weekdays_and_ignores_later_sales(spark):
     changed = daily.withColumn("units", F.when(F.col("sale_date") >= F.lit(CUTOFF), 0).otherwise(F.col("units")))
     again = {(r.category, r.sale_date): r.forecast_units for r in merchandising.category_demand_forecast(changed, CUTOFF).collect()}
     assert again == {key: r.forecast_units for key, r in forecast.items()}
+
+
+def test_price_changes_meet_the_sales_of_their_windows(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    key = lambda n: int(f"{day(n):%Y%m%d}")
+    prices = [("P", 0, 10), ("P", 40, 12), ("P", 50, 12), ("P", 60, None), ("P", 70, 9), ("P", 80, 8), ("P", 390, 7), ("Q", 0, 5), ("Q", 30, 6)]
+    versions = spark.createDataFrame([(p, day(n), price) for p, n, price in prices], "product_id string, effective_date date, price int")
+    versions = versions.withColumn("price", F.col("price").cast("decimal(12,2)"))
+    sales = [("P", 11, 1), ("P", 12, 2), ("P", 39, 4), ("P", 40, 8), ("P", 67, 16), ("P", 68, 32), ("P", 67, 64)]
+    fact = spark.createDataFrame([(p, key(n), q) for p, n, q in sales], "product_id string, date_key int, quantity int")
+    fact = fact.withColumn("line_total", (2 * F.col("quantity")).cast("decimal(12,2)"))
+    rows = merchandising.price_change_impact(star_with(fact), versions, day(0), day(400)).collect()
+    found = {(r.product_id, r.changed_on): tuple(r)[2:] for r in rows}
+    assert found == {
+        ("P", day(40)): (10, 12, 6, 88, 12, 176),  # day 12 to 39, and day 40 to 67
+        ("P", day(80)): (9, 8, 112, 0, 224, 0),
+        ("Q", day(30)): (5, 6, 0, 0, 0, 0),
+    }

@@ -1,11 +1,14 @@
-"""Customer behaviour reports over the sales fact: cohort retention and basket sizes."""
+"""Customer behaviour over the sales fact: retention, baskets, scores and who buys next."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.dates import date_from_key
 from tillroll.functions.money import exact_ratio
 from tillroll.operators.warehouse import Star
 
@@ -115,3 +118,60 @@ def rfm_scores(star: Star, as_of, accuracy: int = 10_000) -> DataFrame:
         cond = F.expr(rule)
         segment = F.when(cond, F.lit(name)) if segment is None else segment.when(cond, F.lit(name))
     return scored.withColumn("rfm_segment", segment.otherwise(F.lit("Regular")))
+
+
+#: Periods before the cutoff that buying rates are learned from.
+LEARNED_PERIODS = 4
+#: Customers' worth of weight that a group's rate gives to the wider group around it.
+PRIOR_WEIGHT = 10
+
+
+def next_buyers(star: Star, cutoff: dt.date, horizon_days: int = 60) -> DataFrame:
+    """The chance that each customer buys in the ``horizon_days`` days from ``cutoff``, and whether they did.
+
+    Customers are grouped by their buying days in the year before and by the days since the last one,
+    both in doubling steps. A group's chance is the share of it that bought in earlier periods of
+    the same length, all before ``cutoff``; small groups lean on those with as many buying days.
+    Shares are formed from counts, so the same sales give the same chances.
+    """
+    days = star.fact.select("customer_id", date_from_key(F.col("date_key")).alias("day")).distinct()
+    day = F.col("day")
+
+    def as_of(start: dt.date):
+        """A customer's record as it stood on ``start``."""
+        since, end = F.lit(start - dt.timedelta(days=365)), F.lit(start + dt.timedelta(days=horizon_days))
+        begin = F.lit(start)
+        return F.struct(
+            begin.alias("start"),
+            F.count_if((day < begin) & (day >= since)).alias("buying_days"),
+            F.datediff(begin, F.max(F.when(day < begin, day))).alias("days_since"),
+            (F.count_if((day >= begin) & (day < end)) > 0).alias("bought"),
+        )
+
+    starts = [cutoff - dt.timedelta(days=k * horizon_days) for k in range(LEARNED_PERIODS + 1)]
+    records = (
+        days.groupBy("customer_id")
+        .agg(F.array(*map(as_of, starts)).alias("records"))
+        .select("customer_id", F.inline("records"))
+        .where("days_since IS NOT NULL")
+        .withColumn("activity", F.floor(2 * F.log2(F.col("buying_days") + 1)))
+        .withColumn("pause", F.floor(F.log2(F.col("days_since") / 15 + 1)))
+    )
+    learned = records.where(F.col("start") < F.lit(cutoff))
+    counts = [F.count("*").alias("n"), F.count_if("bought").alias("buyers")]
+
+    def rate(prior):
+        return (F.col("buyers") + PRIOR_WEIGHT * prior) / (F.col("n") + PRIOR_WEIGHT)
+
+    by_group = learned.groupBy("activity", "pause").agg(*counts)
+    by_activity = by_group.groupBy("activity").agg(F.sum("n").alias("n"), F.sum("buyers").alias("buyers"))
+    overall = by_activity.agg((F.sum("buyers") / F.sum("n")).alias("overall"))  # one row
+    activity_rates = by_activity.join(F.broadcast(overall)).select("activity", rate(F.col("overall")).alias("activity_rate"))
+    group_rates = by_group.join(activity_rates, "activity").select("activity", "pause", rate(F.col("activity_rate")).alias("group_rate"))
+    return (
+        records.where(F.col("start") == F.lit(cutoff))
+        .join(group_rates, ["activity", "pause"], "left")
+        .join(activity_rates, "activity", "left")
+        .join(F.broadcast(overall))
+        .select("customer_id", F.coalesce("group_rate", "activity_rate", "overall", F.lit(0.5)).alias("probability"), "bought")
+    )

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.bands import SPEND_BOUNDS, SPEND_EXTRACT_LABELS
-from tillroll.functions.dates import MONTH_NAMES
+from tillroll.functions.dates import MONTH_NAMES, date_from_key
 from tillroll.functions.money import exact_ratio
 from tillroll.operators.warehouse import Star
 from tillroll.plans import reports
@@ -213,3 +214,57 @@ def filtered_sales_kpis(star: Star, **filters) -> DataFrame:
             "profit", "revenue", num_scale=2, den_scale=2, factor=100, precision=10
         ).alias("margin_pct"),
     )
+
+
+#: The dashboard's global filters, as columns of the sales cube.
+CUBE_FILTERS = ("month", "category", "payment_method_name", "state")
+
+
+def sales_cube(star: Star) -> DataFrame:
+    """Lines, revenue, profit and distinct customers for every combination of the global filters.
+
+    One row per subset of :data:`CUBE_FILTERS` (named in ``filtered_by``, 'none' if empty) and
+    combination of its values that has lines; columns outside the subset are null. Customers
+    without a state are a group of their own.
+
+    A customer has one state. So the fact is first reduced to one row per customer for each subset
+    of the other filters; counting those rows counts customers exactly, and states only add up.
+    """
+    by_line = CUBE_FILTERS[:-1]
+    lines = star.fact.join(star.current_products().select("product_id", "category"), "product_id").select(
+        F.trunc(date_from_key(F.col("date_key")), "month").alias("month"),
+        "category", "payment_method_name", "customer_id", "line_total", "profit",
+    )
+    # most rows are gone before they are repeated for each subset
+    per_customer = lines.groupBy(*by_line, "customer_id").agg(
+        F.count("*").alias("lines"), F.sum("line_total").alias("revenue"), F.sum("profit").alias("profit")
+    )
+    measures = [F.sum(c).alias(c) for c in ("lines", "revenue", "profit")]
+    subsets = [["customer_id", *chosen] for n in range(len(by_line) + 1) for chosen in combinations(by_line, n)]
+    customers = per_customer.groupingSets(subsets, "customer_id", *by_line).agg(
+        *measures, *(F.grouping(c).alias(f"without_{c}") for c in by_line)
+    )
+    flags = [f"without_{c}" for c in by_line]
+    per_state = (
+        customers.join(star.current_customers().select("customer_id", "state"), "customer_id")
+        .groupBy(*flags, *by_line, "state")
+        .agg(*measures, F.count("*").alias("customers"))
+    )
+    both = F.array(
+        F.struct(F.lit(0).alias("without_state"), F.col("state")),
+        F.struct(F.lit(1).alias("without_state"), F.lit(None).cast("string").alias("state")),
+    )
+    cube = (
+        per_state.select(*flags, *by_line, "lines", "revenue", "profit", "customers", F.inline(both))
+        .groupBy(*flags, "without_state", *by_line, "state")
+        .agg(*measures, F.sum("customers").alias("customers"))
+    )
+    named = F.concat_ws(",", *(F.when(F.col(f"without_{c}") == 0, c) for c in CUBE_FILTERS))
+    return cube.select(
+        F.when(named == "", "none").otherwise(named).alias("filtered_by"),
+        *CUBE_FILTERS,
+        "lines",
+        F.col("revenue").cast(DecimalType(22, 2)).alias("revenue"),
+        F.col("profit").cast(DecimalType(22, 2)).alias("profit"),
+        "customers",
+    )

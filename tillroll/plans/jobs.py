@@ -20,7 +20,7 @@ from tillroll.functions.keys import require_unique_keys
 from tillroll.operators import aggregates, cleanse, contacts, generate, history, quality, totals, warehouse
 from tillroll.operators.cleanse import build_production
 from tillroll.operators.warehouse import DEFAULT_AS_OF, FACT_COLUMNS, Star
-from tillroll.plans import active_buyers, behaviour, dashboard, incremental, merchandising, monitoring, nightly, pipeline, reports
+from tillroll.plans import active_buyers, behaviour, dashboard, erasure, incremental, merchandising, monitoring, nightly, pipeline, reports
 from tillroll.plans.dimension_log import LoggedDimension, compared_versions
 from tillroll.schemas import FEED_SCHEMAS
 from tillroll.session import new_run_dir, shared_dir
@@ -630,6 +630,20 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rfm_scores(star_of(spark, data_dir), DEFAULT_AS_OF)
 
 
+def predict_next_buyers(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 11, 2), horizon_days: int = 60) -> DataFrame:
+    return behaviour.next_buyers(star_of(spark, data_dir), cutoff, horizon_days)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, keep_since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Write copies of the tables with customers, without the personal data of inactive ones, and count both."""
+    tables = {name: read_feed(spark, data_dir, name) for name in erasure.PERSONAL}
+    inactive = _written(spark, erasure.inactive_customers(tables, keep_since), "inactive_customers")
+    copies = new_run_dir(spark, "erased")
+    for name, table in tables.items():
+        write_table(erasure.erase(table, name, inactive), os.path.join(copies, f"{name}.parquet"))
+    return erasure.erasure_summary(tables, inactive)
+
+
 # --- merchandising ---------------------------------------------------------------------
 
 
@@ -650,3 +664,20 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
     return monitoring.monthly_revenue_restatement(star_of(spark, data_dir), feeds.transactions, feeds.items)
+
+
+def price_change_impact(
+    spark: SparkSession, data_dir: str, window_days: int = 28,
+    first_day: dt.date = dt.date(2023, 1, 1), last_day: dt.date = dt.date(2024, 12, 31),
+) -> DataFrame:
+    versions = _product_history(spark, data_dir)
+    return merchandising.price_change_impact(star_of(spark, data_dir), versions, first_day, last_day, window_days)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchandising.revenue_change_drivers(star_of(spark, data_dir))
+
+
+def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cube that the dashboard's pages filter, and return it."""
+    return _written(spark, dashboard.sales_cube(star_of(spark, data_dir)), "sales_cube")
