@@ -69,9 +69,13 @@ def load_batches(
     customer_ids: DataFrame,
     products: DataFrame,
     up_to_batch: int,
+    buckets: int = 64,
 ) -> bool:
-    """Load the batches after the last committed one up to ``up_to_batch``; False if nothing to do."""
-    state = DeliveryState(spark, state_root)
+    """Load the batches after the last committed one up to ``up_to_batch``; False if nothing to do.
+
+    ``buckets`` counts the buckets of a state that is new.
+    """
+    state = DeliveryState(spark, state_root, buckets)
     last = state.last_committed_batch()
     if last is not None and last >= up_to_batch:
         return False
