@@ -3,7 +3,8 @@
 import datetime as dt
 
 from tillroll.operators.warehouse import build_star
-from tillroll.plans import pipeline
+from tillroll.plans import dashboard, pipeline
+from tillroll.plans.jobs import star_of
 from tillroll.sources.feeds import read_feeds
 
 
@@ -16,3 +17,7 @@ def test_fact_of_stored_lines_needs_no_join(spark, sf0001, tmp_path):
     fact = build_star(spark, pipeline.read_production(spark, str(tmp_path / "p"))).fact
     assert fact.count() > 0
     assert "Join" not in _plan(fact)
+
+
+def test_sales_cube_does_not_repeat_customers_for_each_filter(spark, sf0001):
+    assert "Expand" not in _plan(dashboard.sales_cube(star_of(spark, sf0001)))
