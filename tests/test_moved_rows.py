@@ -6,6 +6,7 @@ from tillroll.operators.warehouse import build_star
 from tillroll.plans import dashboard, pipeline
 from tillroll.plans.jobs import star_of
 from tillroll.sources.feeds import read_feeds
+from tillroll.sources.sinks import read_csv, write_csv
 
 
 def _plan(df) -> str:
@@ -21,3 +22,10 @@ def test_fact_of_stored_lines_needs_no_join(spark, sf0001, tmp_path):
 
 def test_sales_cube_does_not_repeat_customers_for_each_filter(spark, sf0001):
     assert "Expand" not in _plan(dashboard.sales_cube(star_of(spark, sf0001)))
+
+
+def test_csv_files_stay_small(spark, tmp_path):
+    rows = spark.range(0, 10, 1, 1)
+    write_csv(rows, str(tmp_path / "csv"), rows_per_file=4)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert read_csv(spark, str(tmp_path / "csv"), rows.schema).count() == 10
