@@ -123,6 +123,14 @@ def test_stopped_runs_compaction_and_a_new_catalogue_change_nothing(spark):
     assert _matched(state) == [("a", "T1", 1, 1), ("b", "T2", 1, 2), ("d", "T1", 2, 1), ("e", "T4", 3, 4), ("f", "T5", 3, 5)]
 
 
+def test_lines_that_wait_are_found_by_their_unknown_orders(spark):
+    state = DeliveryState(spark, tempfile.mkdtemp(prefix="state-"), buckets=4)
+    _apply(state, 1, [("a", "T1"), ("b", "T2"), ("c", "T2"), ("d", None)], ["T1"])
+    unknown = spark.read.parquet(os.path.join(state.path("unknown_orders"), "*"))
+    assert [r.transaction_id for r in unknown.collect()] == ["T2"]
+    assert sorted(r.item_id for r in state.memory().earlier("waiting").collect()) == ["b", "c"]
+
+
 def test_runs_move_new_rows_only(spark):
     state = DeliveryState(spark, tempfile.mkdtemp(prefix="state-"), buckets=8)
     _apply(state, 1, [("a", "T1"), ("b", "T2")], ["T1"])

@@ -19,7 +19,8 @@ Tables that each run joins with are bucketed by the joined key (see
   header comes once, so each of them is matched once and needs no removal.
 
 Results lie in ``run=<id>`` folders: ``matched`` holds the lines matched with
-their header in that run. After ``compact_after`` runs the bucketed tables are
+their header in that run. ``unknown_orders`` holds the orders without a header that
+each attempt's new lines name. After ``compact_after`` runs the bucketed tables are
 rewritten into few files, without the lines that wait no longer.
 """
 
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.operators.cleanse import unknown_references
 from tillroll.operators.contacts import keep_first
 from tillroll.schemas import SHOP_TRANSACTION_ITEMS, SHOP_TRANSACTIONS
 from tillroll.sources.sinks import path_exists, write_table
@@ -46,6 +48,7 @@ HEADER_AS = {c: f"header_{c}" for c in HEADER_COLUMNS if c != "transaction_id"}
 
 
 ITEM_IDS = StructType([StructField("item_id", SHOP_TRANSACTION_ITEMS["item_id"].dataType)])
+ORDER_IDS = StructType([SHOP_TRANSACTIONS["transaction_id"]])
 #: Tables that runs join with: their columns, and the key they are bucketed by.
 REMEMBERED = {
     "lines": (SHOP_TRANSACTION_ITEMS, "item_id"),
@@ -222,7 +225,11 @@ def apply_deliveries(
 
     first_lines = memory.added("lines").where(F.col("transaction_id").isNotNull())
     known = memory.all("headers")
-    memory.add("waiting", first_lines.join(known.select("transaction_id"), "transaction_id", "left_anti"))
+    # stored, so that the few lines that wait are found without moving all new lines
+    folder = os.path.join(state.path("unknown_orders"), memory.attempt)
+    write_table(unknown_references(first_lines, "transaction_id", known, "transaction_id"), folder)
+    unknown = state.spark.read.schema(ORDER_IDS).parquet(folder)
+    memory.add("waiting", first_lines.join(unknown, "transaction_id", "left_semi"))
     matched = _with_header(first_lines, known).unionByName(_with_header(memory.earlier("waiting"), memory.added("headers")))
     state.write("matched", matched, run)
     if on_matched is not None:
