@@ -19,6 +19,15 @@ def test_fact_of_stored_lines_needs_no_join(spark, sf0001, tmp_path):
     assert "Join" not in _plan(fact)
 
 
+def test_orders_are_checked_against_the_few_unknown_customers(spark, sf0001, tmp_path):
+    feeds = read_feeds(spark, sf0001)
+    pipeline.clean_to_production(spark, feeds, str(tmp_path / "p"), dt.datetime(2025, 1, 1))
+    stored = spark.read.parquet(str(tmp_path / "p" / "unknown_references" / "shop_transactions" / "customer_id"))
+    accepted = {r.customer_id for r in pipeline.read_accepted(spark, str(tmp_path / "p"), "shop_customers").collect()}
+    named = {r.customer_id for r in feeds.transactions.select("customer_id").collect()} - {None}
+    assert sorted(r.customer_id for r in stored.collect()) == sorted(named - accepted) != []
+
+
 def test_csv_files_stay_small(spark, tmp_path):
     rows = spark.range(0, 10, 1, 1)
     write_csv(rows, str(tmp_path / "csv"), rows_per_file=4)
