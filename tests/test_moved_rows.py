@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from tillroll.operators.warehouse import build_star
-from tillroll.plans import pipeline
+from tillroll.operators.warehouse import Star, build_star
+from tillroll.plans import merchandising, pipeline
 from tillroll.sources.feeds import read_feeds
 from tillroll.sources.sinks import read_csv, write_csv
 
@@ -28,6 +28,13 @@ def test_orders_are_checked_against_the_few_unknown_customers(spark, sf0001, tmp
     assert sorted(r.customer_id for r in stored.collect()) == sorted(named - accepted) != []
 
 
+def test_orders_are_paired_without_joining_their_lines(spark):
+    fact = spark.createDataFrame([("T1", "P1")], "transaction_id string, product_id string")
+    pairs = merchandising.products_bought_together(Star(fact, None, None, None, None))
+    # blocks of large orders, the orders of either product, and the number of all orders
+    assert _plan(pairs).count("Join ") == 4
+
+
 def test_csv_files_stay_small(spark, tmp_path):
     rows = spark.range(0, 10, 1, 1)
     write_csv(rows, str(tmp_path / "csv"), rows_per_file=4)
