@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tillroll.operators import history
 from tillroll.operators.warehouse import Star, build_star
 from tillroll.plans import merchandising, pipeline
 from tillroll.sources.feeds import read_feeds
@@ -28,6 +29,12 @@ def test_orders_are_checked_against_the_few_unknown_customers(spark, sf0001, tmp
     assert sorted(r.customer_id for r in stored.collect()) == sorted(named - accepted) != []
 
 
+def test_history_records_move_once(spark):
+    records = spark.createDataFrame([("C1", dt.date(2024, 1, 1), "A")], "id string, day date, state string")
+    merged = history.merge_history(records.withColumnRenamed("day", "effective_date"), records, "id", ("state",))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_orders_are_paired_without_joining_their_lines(spark):
     fact = spark.createDataFrame([("T1", "P1")], "transaction_id string, product_id string")
     pairs = merchandising.products_bought_together(Star(fact, None, None, None, None))

@@ -77,7 +77,8 @@ def merge_history(
     """
     stored = versions.select(key, F.col("effective_date").alias("day"), *tracked, F.lit(0).alias("_src"))
     incoming = changes.select(key, "day", *tracked, F.lit(1).alias("_src"))
-    records = stored.unionByName(incoming)
+    # Moved once: the versions' windows need all days of a key together, too.
+    records = stored.unionByName(incoming).repartition(key)
     # A change on a day that already starts a version replaces it.
     per_day = records.groupBy(key, "day").agg(
         F.max(F.struct(F.col("_src"), *[F.col(c) for c in tracked])).alias("_r")
