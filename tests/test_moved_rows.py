@@ -6,7 +6,7 @@ from tillroll.operators import history
 from tillroll.operators.warehouse import Star, build_star
 from tillroll.plans import merchandising, pipeline
 from tillroll.sources.feeds import read_feeds
-from tillroll.sources.sinks import read_csv, write_csv
+from tillroll.sources.sinks import read_csv, write_csv, write_table
 
 
 def _plan(df) -> str:
@@ -42,6 +42,24 @@ def test_orders_are_paired_without_joining_their_lines(spark):
     assert _plan(pairs).count("Join ") == 4
 
 
+def test_only_sales_near_a_price_change_move(spark, tmp_path):
+    day = dt.date(2024, 6, 1)
+    versions = [("P1", dt.date(2023, 1, 1), 1), ("P1", day, 2), ("P2", dt.date(2023, 1, 1), 1)]
+    versions = spark.createDataFrame(versions, "product_id string, effective_date date, price int")
+    lines = [("P1", 20240531, 1, 1), ("P1", 20240101, 1, 1), ("P2", 20240531, 1, 1)]
+    fact = spark.createDataFrame(lines, "product_id string, date_key int, quantity int, line_total int")
+
+    def store(changes):
+        write_table(changes, str(tmp_path / "changes"))
+        return spark.read.parquet(str(tmp_path / "changes"))
+
+    star = Star(fact, None, None, None, None)
+    impact = merchandising.price_change_impact(star, versions, dt.date(2023, 1, 1), dt.date(2024, 12, 31), store=store)
+    assert [(r.units_before, r.units_after) for r in impact.collect()] == [(1, 0)]
+    plan = impact._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi, BuildRight" in plan  # sales are dropped where they are read
+
+
 def test_csv_files_stay_small(spark, tmp_path):
     rows = spark.range(0, 10, 1, 1)
     write_csv(rows, str(tmp_path / "csv"), rows_per_file=4)
