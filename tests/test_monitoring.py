@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pandas as pd
 
+from tillroll.operators import quality
 from tillroll.operators.aggregates import approx_daily_unique_customers, approx_monthly_unique_customers
 from tillroll.plans import jobs, monitoring, pipeline, reports
 from tillroll.reference_sql import _STAR
@@ -118,3 +119,11 @@ def test_sql_reports_with_columns_of_one_name(spark, sf0001):
     rows = jobs.run_sql_reports(spark, sf0001, {"twice": text}).collect()
     assert [r.result for r in rows] == [["1", "0.50000000", None]]
     assert jobs.run_sql_reports(spark, sf0001, {}).count() == 0
+
+
+def test_refresh_checks_the_feeds_once_before_the_build(spark, sf0001, tmp_path, monkeypatch):
+    checked = []
+    monkeypatch.setattr(quality, "duplicate_keys", lambda feeds, check=quality.duplicate_keys: checked.append(1) or check(feeds))
+    monkeypatch.setattr(pipeline, "build_star_schema", lambda *args, **kwargs: 1 / 0)
+    pipeline.daily_refresh_run(spark, sf0001, str(tmp_path), jobs.RUN_AT, pass_threshold=0)
+    assert len(checked) == 1
